@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from ballotlake.operators.html_parse import parse_html, parse_html_reference
 
-NB = " "
+NB = "\u00a0"
 
 # Made up for the test: a page in the layout of the results site.
 FIXTURE = """<h3> Kraj: Alpha </h3>
