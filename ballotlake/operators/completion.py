@@ -4,8 +4,8 @@ A municipality key is ``(year, region_id, district_id, municipality_id)``;
 a null district equals a null district.  The zero fill emits one row per
 (key, party) that the key's page lacks, so its output is as large as the
 missing part of the municipalities x parties grid -- but only the per-year
-party list, bounded by the number of distinct party names, is ever
-broadcast; the grid itself is produced and anti-joined in partitions.
+party list is ever broadcast (after a bounded count), and the grid itself is
+produced and anti-joined in partitions.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ballotlake.functions.joins import row_count_at_most
 from ballotlake.schemas import GEO_COLUMNS
 
 KEY = ["year", "region_id", "district_id", "municipality_id"]
@@ -35,11 +36,28 @@ def distinct_parties(party_rows: DataFrame) -> DataFrame:
     return party_rows.select("year", "party_name").distinct()
 
 
-def _parties_by_year(party_rows: DataFrame) -> DataFrame:
-    # One row per year: its row count is bounded by the number of years and
-    # each array by the number of distinct party names, so it is broadcast.
-    return F.broadcast(party_rows.groupBy("year").agg(
-        F.collect_set("party_name").alias("_year_parties")))
+# Distinct (year, party) pairs up to which the per-year party list is
+# broadcast; beyond it the fan-out becomes a salted shuffle join.
+MAX_BROADCAST_PARTIES = 100_000
+SALT_BUCKETS = 64
+
+
+def _key_year_parties(keys: DataFrame, party_rows: DataFrame) -> DataFrame:
+    """Every key paired with every party name of its year.
+
+    The join key is the year alone, which has very few values, so a plain
+    shuffle join would put a whole year in one task.  When the checked party
+    list is small it is broadcast; otherwise it is replicated over salt
+    buckets and each key is hashed to one bucket, spreading a year over
+    ``SALT_BUCKETS`` tasks.
+    """
+    parties = party_rows.select("year", "party_name").distinct()
+    if row_count_at_most(parties, MAX_BROADCAST_PARTIES):
+        return keys.join(F.broadcast(parties), "year", "inner")
+    salted = parties.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in KEY]), F.lit(SALT_BUCKETS)).cast("int")
+    return (keys.withColumn("_salt", bucket)
+            .join(salted, ["year", "_salt"], "inner").drop("_salt"))
 
 
 def parties_per_municipality(yearly_links: DataFrame, party_rows: DataFrame) -> DataFrame:
@@ -54,8 +72,7 @@ def parties_per_municipality(yearly_links: DataFrame, party_rows: DataFrame) ->
 def missing_parties_with_names(yearly_links: DataFrame, party_rows: DataFrame) -> DataFrame:
     """Missing (key, party) pairs, carrying the key's names from its link rows."""
     keys = link_keys(yearly_links)
-    grid = (keys.join(_parties_by_year(party_rows), "year", "inner")
-            .select(*KEY, *KEY_NAMES, F.explode("_year_parties").alias("party_name")))
+    grid = _key_year_parties(keys, party_rows).select(*KEY, *KEY_NAMES, "party_name")
     present = party_rows.select(*KEY, "party_name").distinct()
     return grid.join(present, _null_safe(grid, present, KEY + ["party_name"]), "left_anti")
 

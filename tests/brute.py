@@ -274,3 +274,24 @@ def page_heading(pages, tag="h3", label="Kraj: "):
         found = find_all(dom(page["html"]), tag)
         out.append((url, text(found[0]).strip().replace(label, "") if found else None))
     return out
+
+
+def lenient_int(text):
+    """Vote text as a number: no-break spaces removed, decimal or exponent, truncated."""
+    import re
+    from decimal import Decimal, InvalidOperation
+    if text is None:
+        return 0
+    t = text.replace(NBSP, "")
+    if not re.fullmatch(r"[ \t\n\r\f]*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r\f]*", t):
+        return 0
+    try:
+        return int(Decimal(t.strip(" \t\n\r\f")))
+    except InvalidOperation:
+        return 0
+
+
+def load_results_from_pages(links, years, pages):
+    rows = fill_missing_parties(links, years, pages)
+    ids = {name: i for i, name in enumerate(sorted({r[7] for r in rows}), start=1)}
+    return [(r[0], r[5], ids[r[7]], lenient_int(r[8])) for r in rows]

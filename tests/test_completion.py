@@ -53,3 +53,10 @@ def test_reach_estimate_is_close(spark, sf001):
     assert all(r.reach is not None and r.exact is not None and r.reach >= 0 for r in joined)
     close = [abs(r.reach - r.exact) <= 0.05 * r.exact for r in joined]
     assert sum(close) >= 0.95 * len(joined)
+
+
+def test_salted_fan_out_matches_broadcast(spark, data_root, monkeypatch):
+    base = f"{data_root}/odd"
+    expected = rows_of(jobs.missing_parties(spark, base))
+    monkeypatch.setattr(completion, "MAX_BROADCAST_PARTIES", 0)
+    assert rows_of(jobs.missing_parties(spark, base)) == expected

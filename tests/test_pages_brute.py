@@ -75,3 +75,9 @@ def test_page_rejects(spark, case):
 def test_page_heading(spark, case):
     base, pages, _, _ = case
     assert rows_of(jobs.page_heading(spark, base)) == multiset(brute.page_heading(pages))
+
+
+def test_load_results_from_pages(spark, case, scratch):
+    base, pages, links, years = case
+    got = jobs.load_results_from_pages(spark, base, out_dir=scratch)
+    assert rows_of(got) == multiset(brute.load_results_from_pages(links, years, pages))
