@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ballotlake.operators import completion, extract, pages, quality, reports, turnout
 from ballotlake.operators.html_parse import parse_pages
 from ballotlake.operators.municipal import (
-    municipality_party_rows, municipality_rejects, municipality_turnout_rows, parse_linked_pages)
+    linked_page_facts, municipality_party_rows, municipality_rejects, municipality_turnout_rows)
 from ballotlake.plans import municipalities as muni_plan
 from ballotlake.plans import regions as region_plan
 from ballotlake.plans.storage import materialize, output_dir, subdir
@@ -34,15 +34,16 @@ def _yearly(t: Tables) -> DataFrame:
     return pages.links_by_year(t.links, t.election_years)
 
 
-def _parsed_links(spark: SparkSession, t: Tables, yearly: DataFrame, reuse: bool) -> DataFrame:
-    parsed = parse_linked_pages(yearly, t.result_pages)
-    return materialize(spark, parsed, "parsed_municipality_pages") if reuse else parsed
+def _page_facts(spark: SparkSession, t: Tables, yearly: DataFrame, reuse: bool,
+                scope: str = "results") -> DataFrame:
+    facts = linked_page_facts(yearly, t.result_pages, scope)
+    return materialize(spark, facts, "municipality_page_facts") if reuse else facts
 
 
 def _party_rows(spark: SparkSession, t: Tables, scope: str = "results", reuse: bool = False):
     yearly = _yearly(t)
-    parsed = _parsed_links(spark, t, yearly, reuse)
-    rows = municipality_party_rows(yearly, parsed, scope)
+    parsed = _page_facts(spark, t, yearly, reuse, scope)
+    rows = municipality_party_rows(yearly, parsed)
     if reuse:
         rows = materialize(spark, rows, "municipality_party_rows")
     return yearly, parsed, rows
@@ -142,7 +143,7 @@ def municipality_turnout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Turnout row of each yearly link's page, numbers as shown."""
     t = Tables(spark, base_dir)
     yearly = _yearly(t)
-    return municipality_turnout_rows(yearly, _parsed_links(spark, t, yearly, reuse=False))
+    return municipality_turnout_rows(yearly, _page_facts(spark, t, yearly, reuse=False))
 
 
 def typed_municipality_turnout(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,6 +156,12 @@ def turnout_by_region_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return turnout.turnout_by_region_year(typed_municipality_turnout(spark, base_dir))
 
 
+def turnout_change_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regional turnout percent against the previous election."""
+    by_region = turnout_by_region_year(spark, base_dir)
+    return turnout.turnout_change_by_region(by_region, Tables(spark, base_dir).election_years)
+
+
 def municipality_party_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Party rows of each yearly link's page, before zero filling."""
     return _party_rows(spark, Tables(spark, base_dir))[2]
@@ -170,7 +177,7 @@ def page_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     regions = extract.region_rejects(region_plan.parsed_region_pages(spark, t.result_pages))
     yearly = _yearly(t)
-    munis = municipality_rejects(yearly, _parsed_links(spark, t, yearly, reuse=False))
+    munis = municipality_rejects(yearly, _page_facts(spark, t, yearly, reuse=False))
     return regions.unionByName(munis)
 
 
@@ -273,6 +280,11 @@ def votes_by_municipality_party(spark: SparkSession, base_dir: str) -> DataFrame
     return reports.votes_by_municipality_party(t.results, t.parties)
 
 
+def party_share_by_municipality(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return reports.party_share_by_municipality(t.results, t.parties)
+
+
 def party_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return reports.party_totals(t.results, t.parties)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ballotlake.functions.text import default_if_empty, remove_label, remove_nbsp, strip_text
 from ballotlake.operators.pages import is_error_status
@@ -154,51 +155,67 @@ def region_party_results_all_tables(parsed_regions: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- municipality pages
 
-def _usable_municipality_page() -> Column:
-    return ~is_error_status("status")
+PARTY_ROW_FIELDS = ["party_name", "votes", "vote_pct"]
 
 
-def municipality_turnout(parsed_pages: DataFrame) -> DataFrame:
-    """``(url, nine turnout columns)`` per page that has the turnout figures.
-
-    Input: latest fetches of municipality URLs, parsed.  Pages with an error
-    status (400 to 599) or no html give nothing.  The first nine ``cislo``
-    cells of the first turnout table (at any depth) fill the turnout
-    columns, stripped; inner no-break spaces stay.
-    """
-    t = table_index_by_id()
-    cells = F.when(t >= 0, cells_of_table(t, TURNOUT_CELL_CLASS))
-    usable = (parsed_pages.where(_usable_municipality_page())
-              .select("url", cells.alias("_cells"))
-              .where(F.size("_cells") >= MIN_TURNOUT_CELLS))
-    return usable.select("url", *[strip_text(F.col("_cells")[i]).alias(name)
-                                  for i, name in enumerate(TURNOUT_COLUMNS)])
+def _party_row_struct(texts: Column) -> Column:
+    return F.struct(strip_text(texts[1]).alias("party_name"),
+                    default_if_empty(strip_text(texts[2])).alias("votes"),
+                    default_if_empty(strip_text(texts[3])).alias("vote_pct"))
 
 
-def municipality_party_results(parsed_pages: DataFrame, scope: str = "results") -> DataFrame:
-    """``(url, party_name, votes, vote_pct)`` rows of each municipality page.
+def municipality_page_facts(parsed_pages: DataFrame, scope: str = "results") -> DataFrame:
+    """Reduce each parsed municipality page to what the extractors need.
 
-    Every row with four or more cells gives name (cell 1), votes (cell 2) and
-    percent (cell 3), stripped; empty votes or percent become ``"0"``.  With
+    One row per page, its other columns (``url``, ``status`` ...) kept;
+    ``turnout``, the first nine
+    ``cislo`` cells of the first turnout table, stripped (null unless the
+    page is usable and has nine); ``turnout_problem``, ``missing_table`` or
+    ``too_few_cells`` when the turnout figures cannot be read; and
+    ``party_rows``, an array of (party_name, votes, vote_pct) from every row
+    with four or more cells (empty votes or percent become ``"0"``).  With
     ``scope="results"`` rows inside the turnout table are skipped; with
-    ``scope="page"`` every row of the page is read, the turnout row included.
-    Pages with an error status give nothing.
+    ``scope="page"`` every row is read.  Pages with an error status (400 to
+    599) or no html have no turnout and no party rows.  This compact table is
+    what multi-output jobs store, instead of the whole parsed structure.
     """
     if scope not in ("results", "page"):
         raise ValueError("scope must be 'results' or 'page'")
+    t = table_index_by_id()
+    cislo = F.when(t >= 0, cells_of_table(t, TURNOUT_CELL_CLASS))
     rows = F.col("rows")
     if scope == "results":
-        t = table_index_by_id()
         rows = F.filter(rows, lambda r: ~F.array_contains(r["tables"], t))
-    party_rows = F.filter(F.transform(rows, cell_texts),
-                          lambda texts: F.size(texts) >= MIN_PARTY_CELLS)
-    usable = (parsed_pages.where(_usable_municipality_page())
-              .select("url", F.explode(party_rows).alias("_c")))
-    return usable.select(
-        "url",
-        strip_text(F.col("_c")[1]).alias("party_name"),
-        default_if_empty(strip_text(F.col("_c")[2])).alias("votes"),
-        default_if_empty(strip_text(F.col("_c")[3])).alias("vote_pct"))
+    party_rows = F.transform(
+        F.filter(F.transform(rows, cell_texts), lambda texts: F.size(texts) >= MIN_PARTY_CELLS),
+        _party_row_struct)
+    usable = ~is_error_status("status") & F.col("tables").isNotNull()
+    has_turnout = usable & (F.coalesce(F.size(cislo), F.lit(0)) >= MIN_TURNOUT_CELLS)
+    problem = (F.when(F.col("tables").isNull() | (t < 0), F.lit("missing_table"))
+               .when(F.size(cislo) < MIN_TURNOUT_CELLS, F.lit("too_few_cells")))
+    parsed_columns = {"headings", "tables", "rows", "cells"}
+    passthrough = [c for c in parsed_pages.columns if c not in parsed_columns]
+    return parsed_pages.select(
+        *passthrough,
+        F.when(has_turnout, F.transform(F.slice(cislo, 1, MIN_TURNOUT_CELLS), strip_text)).alias("turnout"),
+        problem.alias("turnout_problem"),
+        F.when(usable, party_rows).otherwise(F.array().cast(party_rows_type())).alias("party_rows"))
+
+
+def party_rows_type() -> T.ArrayType:
+    return T.ArrayType(T.StructType([T.StructField(n, T.StringType(), True) for n in PARTY_ROW_FIELDS]))
+
+
+def municipality_turnout(facts: DataFrame) -> DataFrame:
+    """``(url, nine turnout columns)`` for pages with the turnout figures."""
+    return (facts.where(F.col("turnout").isNotNull())
+            .select("url", *[F.col("turnout")[i].alias(name) for i, name in enumerate(TURNOUT_COLUMNS)]))
+
+
+def municipality_party_results(facts: DataFrame) -> DataFrame:
+    """``(url, party_name, votes, vote_pct)`` rows of each page."""
+    return (facts.select("url", F.explode("party_rows").alias("_r"))
+            .select("url", *[F.col("_r")[n].alias(n) for n in PARTY_ROW_FIELDS]))
 
 
 # ---------------------------------------------------------------- rejects
@@ -230,21 +247,21 @@ def region_rejects(parsed_regions: DataFrame) -> DataFrame:
                                      ("region_party_results", party_reason)])
 
 
-def municipality_rejects(parsed_urls: DataFrame) -> DataFrame:
+def municipality_rejects(judged_facts: DataFrame) -> DataFrame:
     """``(url, extractor, reason)`` for yearly link URLs an extractor cannot use.
 
-    Input: distinct yearly link URLs left-joined to latest pages and parsed.
+    Input: distinct yearly link URLs left-joined to their page facts, with
+    ``has_page``.
     """
     missing = ~F.col("has_page")
     bad_status = is_error_status("status")
-    t = table_index_by_id()
     turnout_reason = _first_reason(
         (missing, "missing_page"), (bad_status, "bad_status"),
-        (F.col("tables").isNull() | (t < 0), "missing_table"),
-        (F.size(cells_of_table(t, TURNOUT_CELL_CLASS)) < MIN_TURNOUT_CELLS, "too_few_cells"))
+        (F.col("turnout_problem") == "missing_table", "missing_table"),
+        (F.col("turnout_problem") == "too_few_cells", "too_few_cells"))
     party_reason = _first_reason((missing, "missing_page"), (bad_status, "bad_status"))
-    return _rejects(parsed_urls, [("municipality_turnout", turnout_reason),
-                                  ("municipality_party_results", party_reason)])
+    return _rejects(judged_facts, [("municipality_turnout", turnout_reason),
+                                   ("municipality_party_results", party_reason)])
 
 
 def _rejects(parsed: DataFrame, extractors) -> DataFrame:

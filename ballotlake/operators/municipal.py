@@ -41,23 +41,27 @@ def parse_linked_pages(yearly_links: DataFrame, pages: DataFrame) -> DataFrame:
     return parse_pages(latest)
 
 
-def municipality_turnout_rows(yearly_links: DataFrame, parsed: DataFrame) -> DataFrame:
+def linked_page_facts(yearly_links: DataFrame, pages: DataFrame, scope: str = "results") -> DataFrame:
+    """Compact facts (turnout, party rows) of every linked URL's latest page."""
+    return extract.municipality_page_facts(parse_linked_pages(yearly_links, pages), scope)
+
+
+def municipality_turnout_rows(yearly_links: DataFrame, facts: DataFrame) -> DataFrame:
     """Turnout rows with ``year`` and the six geo columns of each link row."""
-    per_url = extract.municipality_turnout(parsed)
+    per_url = extract.municipality_turnout(facts)
     return (yearly_links.join(per_url, "url", "inner")
             .select("year", *GEO_COLUMNS, *TURNOUT_COLUMNS))
 
 
-def municipality_party_rows(yearly_links: DataFrame, parsed: DataFrame,
-                            scope: str = "results") -> DataFrame:
+def municipality_party_rows(yearly_links: DataFrame, facts: DataFrame) -> DataFrame:
     """Party rows with ``year`` and the six geo columns of each link row."""
-    per_url = extract.municipality_party_results(parsed, scope)
+    per_url = extract.municipality_party_results(facts)
     return (yearly_links.join(per_url, "url", "inner")
             .select("year", *GEO_COLUMNS, "party_name", "votes", "vote_pct"))
 
 
-def municipality_rejects(yearly_links: DataFrame, parsed: DataFrame) -> DataFrame:
+def municipality_rejects(yearly_links: DataFrame, facts: DataFrame) -> DataFrame:
     """Rejects of the municipality extractors, one per failing (url, extractor)."""
-    judged = (linked_urls(yearly_links).join(parsed, "url", "left")
+    judged = (linked_urls(yearly_links).join(facts, "url", "left")
               .withColumn("has_page", F.col("status").isNotNull()))
     return extract.municipality_rejects(judged)

@@ -303,3 +303,16 @@ def compare_region_votes_routes(name_rows: DataFrame, view_export: DataFrame) ->
     joined = a.join(b, keys, "full_outer")
     return (joined.where(~F.col("votes_by_name_route").eqNullSafe(F.col("votes_by_view_route")))
             .select(*keys, "votes_by_name_route", "votes_by_view_route"))
+
+
+def party_share_by_municipality(results: DataFrame, parties: DataFrame) -> DataFrame:
+    """Each party name's share of its municipality's votes per year.
+
+    ``share`` is null when the municipality's total is 0.
+    """
+    per_party = votes_by_municipality_party(results, parties)
+    group = Window.partitionBy("year", "municipality_id")
+    with_total = per_party.withColumn("total_votes", F.sum("votes").over(group).cast("bigint"))
+    share = F.when(F.col("total_votes") != 0, F.col("votes") / F.col("total_votes")).cast("double")
+    return with_total.select("year", "municipality_id", "party_name", "votes", "total_votes",
+                             share.alias("share"))

@@ -170,3 +170,12 @@ FROM a FULL OUTER JOIN b
   ON a.year = b.year AND a.municipality_id = b.municipality_id AND a.party_name = b.party_name
 WHERE a.votes IS DISTINCT FROM b.votes
 """
+
+PARTY_SHARE_BY_MUNICIPALITY_SQL = f"""
+WITH v AS ({VOTES_BY_MUNICIPALITY_PARTY_SQL})
+SELECT year, municipality_id, party_name, votes,
+       CAST(SUM(votes) OVER (PARTITION BY year, municipality_id) AS BIGINT) AS total_votes,
+       CASE WHEN SUM(votes) OVER (PARTITION BY year, municipality_id) = 0 THEN NULL
+            ELSE CAST(votes AS DOUBLE) / SUM(votes) OVER (PARTITION BY year, municipality_id) END AS share
+FROM v
+"""

@@ -40,16 +40,8 @@ def extract_fetches(batch: DataFrame, yearly_links: DataFrame) -> DataFrame:
     """Fetch-log rows of one batch of pages: newest fetch per linked URL."""
     linked = batch.join(linked_urls(yearly_links), "url", "left_semi")
     newest = latest_pages(linked).select("url", "status", "fetched_at", "html")
-    parsed = parse_pages(newest)
-    party = extract.municipality_party_results(parsed)
-    grouped = (party.select("url", F.struct("party_name", "votes", "vote_pct").alias("_row"),
-                            F.monotonically_increasing_id().alias("_pos"))
-               .groupBy("url")
-               .agg(F.sort_array(F.collect_list(F.struct("_pos", "_row"))).alias("_rows")))
-    fetches = parsed.select("url", "fetched_at").join(grouped, "url", "left")
-    rows = F.coalesce(F.transform("_rows", lambda r: r["_row"]),
-                      F.array().cast(T.ArrayType(PARTY_ROW)))
-    return fetches.select("url", "fetched_at", rows.alias("rows"))
+    facts = extract.municipality_page_facts(parse_pages(newest))
+    return facts.select("url", "fetched_at", F.col("party_rows").alias("rows"))
 
 
 def current_rows(fetch_log: DataFrame, yearly_links: DataFrame) -> DataFrame:

@@ -81,3 +81,16 @@ def test_load_results_from_pages(spark, case, scratch):
     base, pages, links, years = case
     got = jobs.load_results_from_pages(spark, base, out_dir=scratch)
     assert rows_of(got) == multiset(brute.load_results_from_pages(links, years, pages))
+
+
+def test_turnout_change_by_region(spark, case):
+    base, _, _, _ = case
+    by_region = {(r.year, r.region_id): r.turnout_pct for r in jobs.turnout_by_region_year(spark, base).collect()}
+    prev = {2017: 2013, 2021: 2017}
+    expected = []
+    for (year, region), pct in by_region.items():
+        if year in prev:
+            before = by_region.get((prev[year], region))
+            change = None if pct is None or before is None else pct - before
+            expected.append((year, region, prev[year], pct, before, change))
+    assert rows_of(jobs.turnout_change_by_region(spark, base)) == multiset(expected)
