@@ -1,8 +1,9 @@
 """Join helpers with a checked broadcast.
 
-A dimension table is broadcast only after a bounded count proves it small;
-beyond the bound the join stays a shuffle join (and adaptive execution may
-still switch it to a broadcast at run time from measured sizes).
+A dimension table is broadcast only when its size is proven small: first by
+the optimizer's plan-time size estimate (from file sizes, no job), else by a
+bounded count.  Beyond the bound the join stays a shuffle join, and adaptive
+execution may still switch it to a broadcast at run time from measured sizes.
 """
 
 from __future__ import annotations
@@ -12,6 +13,13 @@ from pyspark.sql import functions as F
 
 # Row bound under which a dimension is shipped to every task.
 DEFAULT_BROADCAST_ROWS = 200_000
+# Plan-time size estimate under which no count is needed.
+ESTIMATE_BYTES = 8 * 1024 * 1024
+
+
+def estimated_size_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (an upper bound from file sizes)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def row_count_at_most(df: DataFrame, bound: int) -> bool:
@@ -26,9 +34,11 @@ def row_count_at_most(df: DataFrame, bound: int) -> bool:
 def checked_broadcast(df: DataFrame, bound: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``bound`` rows.
 
-    Used for the fixed dimensions (regions, parties, election years).  If a
-    table grows past the bound the hint is simply not given.
+    Used for the fixed dimensions (regions, parties, election years).  A
+    plan estimated below ``ESTIMATE_BYTES`` is broadcast without running a
+    job; otherwise at most ``bound + 1`` rows are counted.  If a table grows
+    past the bound the hint is simply not given.
     """
-    if row_count_at_most(df, bound):
+    if estimated_size_bytes(df) <= ESTIMATE_BYTES or row_count_at_most(df, bound):
         return F.broadcast(df)
     return df

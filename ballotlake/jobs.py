@@ -3,9 +3,9 @@
 ``base_dir`` is the folder holding the lake tables (``results.parquet``,
 ``result_pages.parquet`` ...).  Every function returns a DataFrame; jobs that
 export files write them under a fresh folder in the session's checkpoint
-folder (``spark.checkpoint.dir``) unless given ``out_dir``.  Parameters keep
-the defaults of the original reports (region ``CZ0201``, top five, 2021
-selection year) and can be passed as keyword arguments.
+folder (``spark.checkpoint.dir``) unless given ``out_dir``.  Parameters
+default to region ``CZ0201``, the top five and the 2021 selection year, and
+can be passed as keyword arguments.
 """
 
 from __future__ import annotations

@@ -266,7 +266,7 @@ def parse_html(html: str | None, heading_tags=DEFAULT_HEADING_TAGS):
     return parser.result()
 
 
-def parse_html_reference(html: str | None, heading_tags=DEFAULT_HEADING_TAGS):
+def parse_html_stdlib(html: str | None, heading_tags=DEFAULT_HEADING_TAGS):
     """``parse_html`` using only the standard library's tokenizer."""
     if html is None:
         return None, None, None, None

@@ -3,7 +3,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ballotlake.operators.html_parse import parse_html, parse_html_reference
+from ballotlake.operators.html_parse import parse_html, parse_html_stdlib
 
 NB = "\u00a0"
 
@@ -87,4 +87,4 @@ _pieces = st.sampled_from([
 @given(st.lists(_pieces, max_size=40))
 def test_fast_path_equals_full_tokenizer(pieces):
     html = "".join(pieces)
-    assert parse_html(html) == parse_html_reference(html)
+    assert parse_html(html) == parse_html_stdlib(html)
