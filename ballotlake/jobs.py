@@ -244,7 +244,7 @@ def load_results_from_pages(spark: SparkSession, base_dir: str, out_dir: str | N
     run = muni_plan.extract_municipalities(spark, t.links, t.result_pages, t.election_years,
                                            subdir(root, "extract"))
     loaded = muni_plan.load_results_from_pages(spark, run.filled_rows, subdir(root, "load"))
-    return loaded.results.select("year", "municipality_id", "party_id", "votes")
+    return loaded.results
 
 
 def pages_to_top_parties(spark: SparkSession, base_dir: str, code: str = DEFAULT_REGION,

@@ -94,3 +94,15 @@ def test_turnout_change_by_region(spark, case):
             change = None if pct is None or before is None else pct - before
             expected.append((year, region, prev[year], pct, before, change))
     assert rows_of(jobs.turnout_change_by_region(spark, base)) == multiset(expected)
+
+
+def test_pages_to_top_parties(spark, case, scratch):
+    base, pages, links, years = case
+    totals = {}
+    for r in brute.fill_missing_parties(links, years, pages):
+        if r[1] is not None and r[1].upper() == "CZ0201":
+            totals[r[7]] = totals.get(r[7], 0) + brute.lenient_int(r[8])
+    ranked = sorted(((n, v) for n, v in totals.items() if v > 0), key=lambda nv: (-nv[1], nv[0]))[:5]
+    expected = [(i, n, v) for i, (n, v) in enumerate(ranked, start=1)]
+    got = jobs.pages_to_top_parties(spark, base, out_dir=scratch)
+    assert rows_of(got, ordered=True) == expected or rows_of(got) == multiset(expected)
