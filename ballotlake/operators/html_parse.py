@@ -104,29 +104,28 @@ def _fast_attrs(text):
     return attrs
 
 
-class _Element:
-    __slots__ = ("tag", "table", "row", "cell", "heading", "skip_text")
-
-    def __init__(self, tag):
-        self.tag = tag
-        self.table = None      # table index when this element is a <table>
-        self.row = None        # row index when this element is a <tr>
-        self.cell = None       # cell index when this element is a <td>
-        self.heading = None    # heading tag whose text this element collects
-        self.skip_text = False
+_TABLE, _ROW, _CELL = 1, 2, 3
 
 
 class PageParser(HTMLParser):
-    """Builds the table, row and cell structure of one page."""
+    """Builds the table, row and cell structure of one page.
+
+    Open elements are kept on a stack of ``(tag, kind, index, heading,
+    skips_text)`` tuples; elements close in last-opened-first order, so the
+    lists of open tables, rows, cells and headings are always popped from
+    their ends.
+    """
 
     def __init__(self, heading_tags=DEFAULT_HEADING_TAGS):
         super().__init__(convert_charrefs=True)
         self.heading_tags = frozenset(t.lower() for t in heading_tags)
-        self.stack: list[_Element] = []
+        self.stack: list[tuple] = []
         self.open_counts: dict[str, int] = {}
         self.tables: list[dict] = []
-        self.rows: list[dict] = []
-        self.cells: list[dict] = []
+        self.row_tables: list[tuple] = []
+        self.row_cells: list[list[int]] = []
+        self.cell_classes: list[list[str]] = []
+        self.cell_tables: list[tuple] = []
         self.cell_text: list[list[str]] = []
         self.headings: dict[str, list[str]] = {}
         self.open_tables: list[int] = []
@@ -145,70 +144,72 @@ class PageParser(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in VOID_ELEMENTS:
             return
-        element = _Element(tag)
+        kind = index = None
         if tag in _STRUCTURE_TAGS:
-            values = self._attrs(attrs)
-            enclosing = list(self.open_tables)
-            if tag == "table":
-                element.table = len(self.tables)
-                self.tables.append({"id": values.get("id"),
-                                    "classes": values.get("class", "").split()})
-                self.open_tables.append(element.table)
-            elif tag == "tr":
-                element.row = len(self.rows)
-                self.rows.append({"tables": enclosing, "cells": []})
-                self.open_rows.append(element.row)
-            else:
-                element.cell = len(self.cells)
-                self.cells.append({"text": "", "classes": values.get("class", "").split(),
-                                   "tables": enclosing})
+            values = self._attrs(attrs) if attrs else {}
+            if tag == "td":
+                kind, index = _CELL, len(self.cell_text)
+                self.cell_classes.append(values.get("class", "").split())
+                self.cell_tables.append(tuple(self.open_tables))
                 self.cell_text.append([])
+                row_cells = self.row_cells
                 for row in self.open_rows:
-                    self.rows[row]["cells"].append(element.cell)
-                self.open_cells.append(element.cell)
+                    row_cells[row].append(index)
+                self.open_cells.append(index)
+            elif tag == "tr":
+                kind, index = _ROW, len(self.row_cells)
+                self.row_tables.append(tuple(self.open_tables))
+                self.row_cells.append([])
+                self.open_rows.append(index)
+            else:
+                kind, index = _TABLE, len(self.tables)
+                self.tables.append({"id": values.get("id"),
+                                    "classes": values.get("class", "").split()})
+                self.open_tables.append(index)
+        heading = None
         if tag in self.heading_tags and tag not in self.headings:
-            element.heading = tag
+            heading = tag
             self.headings[tag] = []
             self.open_headings.append(tag)
-        if tag in NON_TEXT_ELEMENTS:
-            element.skip_text = True
+        skips = tag in NON_TEXT_ELEMENTS
+        if skips:
             self.skip_depth += 1
-        self.stack.append(element)
-        self.open_counts[tag] = self.open_counts.get(tag, 0) + 1
+        self.stack.append((tag, kind, index, heading, skips))
+        counts = self.open_counts
+        counts[tag] = counts.get(tag, 0) + 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID_ELEMENTS:
             self.handle_endtag(tag)
 
-    def _pop(self):
-        element = self.stack.pop()
-        self.open_counts[element.tag] -= 1
-        if element.table is not None:
-            self.open_tables.remove(element.table)
-        if element.row is not None:
-            self.open_rows.remove(element.row)
-        if element.cell is not None:
-            self.open_cells.remove(element.cell)
-        if element.heading is not None:
-            self.open_headings.remove(element.heading)
-        if element.skip_text:
-            self.skip_depth -= 1
-
     def handle_endtag(self, tag):
-        if not self.open_counts.get(tag):
+        counts = self.open_counts
+        if not counts.get(tag):
             return
-        while self.stack:
-            element = self.stack[-1]
-            self._pop()
-            if element.tag == tag:
+        stack = self.stack
+        while stack:
+            name, kind, _, heading, skips = stack.pop()
+            counts[name] -= 1
+            if kind == _CELL:
+                self.open_cells.pop()
+            elif kind == _ROW:
+                self.open_rows.pop()
+            elif kind == _TABLE:
+                self.open_tables.pop()
+            if heading is not None:
+                self.open_headings.pop()
+            if skips:
+                self.skip_depth -= 1
+            if name == tag:
                 break
 
     def handle_data(self, data):
         if self.skip_depth or not data:
             return
+        cell_text = self.cell_text
         for cell in self.open_cells:
-            self.cell_text[cell].append(data)
+            cell_text[cell].append(data)
         for tag in self.open_headings:
             self.headings[tag].append(data)
 
@@ -248,10 +249,12 @@ class PageParser(HTMLParser):
         return True
 
     def result(self):
-        for index, parts in enumerate(self.cell_text):
-            self.cells[index]["text"] = "".join(parts)
         headings = [(tag, "".join(parts)) for tag, parts in self.headings.items()]
-        return headings, self.tables, self.rows, self.cells
+        rows = [{"tables": list(tables), "cells": cells}
+                for tables, cells in zip(self.row_tables, self.row_cells)]
+        cells = [{"text": "".join(parts), "classes": classes, "tables": list(tables)}
+                 for parts, classes, tables in zip(self.cell_text, self.cell_classes, self.cell_tables)]
+        return headings, self.tables, rows, cells
 
 
 def parse_html(html: str | None, heading_tags=DEFAULT_HEADING_TAGS):
