@@ -222,31 +222,29 @@ class PageParser(HTMLParser):
         """
         if _NEEDS_FULL_PARSER.search(html):
             return False
-        pos, end = 0, len(html)
-        match = _FAST_TOKEN.match
+        pos = 0
         handle_data = self.handle_data
-        while pos < end:
-            m = match(html, pos)
-            if m is None:
+        for m in _FAST_TOKEN.finditer(html):
+            if m.start() != pos:
                 return False
+            pos = m.end()
             kind = m.lastgroup
             if kind == "text":
                 if self.open_cells or self.open_headings:
-                    text = m.group(kind)
+                    text = m.group(1)
                     handle_data(unescape(text) if "&" in text else text)
             elif kind == "start":
-                tag = m.group("sname").lower()
-                attrs = _fast_attrs(m.group("attrs")) if tag in _STRUCTURE_TAGS else ()
-                if m.group("close"):
+                tag = m.group(3).lower()
+                attrs = _fast_attrs(m.group(4)) if tag in _STRUCTURE_TAGS else ()
+                if m.group(5):
                     self.handle_startendtag(tag, attrs)
                 else:
                     self.handle_starttag(tag, attrs)
             elif kind == "end":
-                self.handle_endtag(m.group("ename").lower())
+                self.handle_endtag(m.group(7).lower())
             elif kind == "lt":
                 handle_data("<")
-            pos = m.end()
-        return True
+        return pos == len(html)
 
     def result(self):
         headings = [(tag, "".join(parts)) for tag, parts in self.headings.items()]
