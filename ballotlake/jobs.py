@@ -362,7 +362,8 @@ def votes_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def votes_summary_export(spark: SparkSession, base_dir: str, code: str = DEFAULT_REGION,
                          out_dir: str | None = None) -> DataFrame:
     """View rows of one exact region code with positive votes; CSV export."""
-    rows = reports.votes_summary_export(_view(Tables(spark, base_dir)), code)
+    t = Tables(spark, base_dir)
+    rows = reports.votes_summary_region_export(t.results, t.summaries, t.regions, t.parties, code)
     write_csv(rows, output_dir(spark, out_dir, "votes_summary_export"))
     return rows
 
@@ -394,8 +395,8 @@ def party_vote_change(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def compare_region_votes_routes(spark: SparkSession, base_dir: str, code: str = DEFAULT_REGION) -> DataFrame:
     t = Tables(spark, base_dir)
-    return reports.compare_region_votes_routes(_region_votes(t, code),
-                                               reports.votes_summary_export(_view(t), code))
+    view_rows = reports.votes_summary_region_export(t.results, t.summaries, t.regions, t.parties, code)
+    return reports.compare_region_votes_routes(_region_votes(t, code), view_rows)
 
 
 # ---------------------------------------------------------------- quality and plain joins

@@ -126,6 +126,10 @@ def _summary_weights(summaries: DataFrame, regions: DataFrame) -> DataFrame:
 
 def _weighted_positive(per_party: DataFrame, summaries: DataFrame, regions: DataFrame) -> DataFrame:
     weights = _summary_weights(summaries, regions)
+    return _apply_weights(per_party, weights)
+
+
+def _apply_weights(per_party: DataFrame, weights: DataFrame) -> DataFrame:
     weighted = per_party.join(weights, ["year", "municipality_id"], "left")
     votes = (F.col("votes") * F.coalesce(F.col("_weight"), F.lit(1))).cast("bigint")
     return weighted.withColumn("votes", votes).where(F.col("votes") > 0).drop("_weight")
@@ -139,11 +143,12 @@ def region_votes(results: DataFrame, summaries: DataFrame, regions: DataFrame,
     compared upper-cased) and their results of every year are summed; rows
     are weighted by the number of matching summary and region rows.
     """
-    selected = region_municipalities(summaries, code).select("municipality_id").distinct()
+    selected = checked_broadcast(region_municipalities(summaries, code).select("municipality_id").distinct())
     chosen = results.select("year", "municipality_id", "party_id", "votes").join(
-        checked_broadcast(selected), "municipality_id", "left_semi")
+        selected, "municipality_id", "left_semi")
     per_party = votes_by_municipality_party(chosen, parties)
-    return (_weighted_positive(per_party, summaries, regions)
+    weights = _summary_weights(summaries.join(selected, "municipality_id", "left_semi"), regions)
+    return (_apply_weights(per_party, weights)
             .select("municipality_id", "party_name", "votes", "year"))
 
 
@@ -219,22 +224,30 @@ def votes_detail(results: DataFrame, summaries: DataFrame, regions: DataFrame,
 
 
 def _view_rows(results: DataFrame, summaries: DataFrame, regions: DataFrame,
-               parties: DataFrame) -> DataFrame:
+               parties: DataFrame, code: str | None = None) -> DataFrame:
     # Pre-aggregate the fact table per (year, municipality, party id); the
-    # sum is null when every vote is null, as the view's SUM is.
+    # sum is null when every vote is null, as the view's SUM is.  For one
+    # region code the fact table is first cut to that region's (year,
+    # municipality) keys, so the rest of the country is never aggregated.
+    geo = summary_regions(summaries, regions)
+    if code is not None:
+        geo = geo.where(F.col("region_id") == F.lit(code))
+        keys = checked_broadcast(geo.select("year", "municipality_id").distinct())
+        results = results.join(keys, ["year", "municipality_id"], "left_semi")
     per_party = (results.groupBy("year", "municipality_id", "party_id")
                  .agg(F.sum("votes").alias("votes")))
     named = per_party.join(checked_broadcast(parties.select("party_id", "party_name")), "party_id", "inner")
-    return named.join(summary_regions(summaries, regions), ["year", "municipality_id"], "inner")
+    return named.join(geo, ["year", "municipality_id"], "inner")
 
 
 def votes_summary(results: DataFrame, summaries: DataFrame, regions: DataFrame,
-                  parties: DataFrame) -> DataFrame:
+                  parties: DataFrame, code: str | None = None) -> DataFrame:
     """The unified vote view: votes per municipality, party id and names.
 
-    Repeated summary or region rows multiply votes; ``year`` is text.
+    Repeated summary or region rows multiply votes; ``year`` is text.  With
+    ``code`` only that exact region code's rows are computed.
     """
-    rows = _view_rows(results, summaries, regions, parties)
+    rows = _view_rows(results, summaries, regions, parties, code)
     summed = rows.groupBy(*VIEW_KEY).agg(F.sum("votes").cast("bigint").alias("votes"))
     return summed.withColumn("year", F.col("year").cast("string")).select(*VIEW_COLUMNS)
 
@@ -244,6 +257,16 @@ def votes_summary_export(view: DataFrame, code: str = DEFAULT_REGION) -> DataFra
     return view.where((F.col("region_id") == F.lit(code)) & (F.col("votes") > 0))
 
 
+def votes_summary_region_export(results: DataFrame, summaries: DataFrame, regions: DataFrame,
+                                parties: DataFrame, code: str = DEFAULT_REGION) -> DataFrame:
+    """``votes_summary_export`` computed for the one region only.
+
+    Gives the same rows as filtering the whole view, but aggregates only the
+    fact rows of that region's municipalities.
+    """
+    return votes_summary_export(votes_summary(results, summaries, regions, parties, code), code)
+
+
 def votes_summary_positive(view: DataFrame) -> DataFrame:
     """All view rows with positive votes (null votes left out)."""
     return view.where(F.col("votes") > 0)

@@ -54,3 +54,10 @@ def test_null_votes_only_group(spark, tables):
     view = reports.votes_summary(results.unionByName(nulls), summaries.unionByName(
         spark.createDataFrame([(2013, "m9", "M9", "CZ0201")], summaries.schema)), regions, parties)
     assert view.where("municipality_id = 'm9'").collect()[0].votes is None
+
+
+@pytest.mark.parametrize("code", ["CZ0201", "cz0201", "CZ0311", "XX"])
+def test_region_export_equals_filtered_view(tables, code):
+    view = reports.votes_summary(*tables)
+    expected = rows_of(reports.votes_summary_export(view, code))
+    assert rows_of(reports.votes_summary_region_export(*tables, code=code)) == expected
