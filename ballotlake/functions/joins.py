@@ -31,6 +31,11 @@ def row_count_at_most(df: DataFrame, bound: int) -> bool:
     return df.limit(bound + 1).count() <= bound
 
 
+def is_small(df: DataFrame, bound: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` is proven small: by plan estimate, else by a bounded count."""
+    return estimated_size_bytes(df) <= ESTIMATE_BYTES or row_count_at_most(df, bound)
+
+
 def checked_broadcast(df: DataFrame, bound: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``bound`` rows.
 
@@ -39,6 +44,4 @@ def checked_broadcast(df: DataFrame, bound: int = DEFAULT_BROADCAST_ROWS) -> Dat
     job; otherwise at most ``bound + 1`` rows are counted.  If a table grows
     past the bound the hint is simply not given.
     """
-    if estimated_size_bytes(df) <= ESTIMATE_BYTES or row_count_at_most(df, bound):
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_small(df, bound) else df

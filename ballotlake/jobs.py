@@ -43,10 +43,7 @@ def _page_facts(spark: SparkSession, t: Tables, yearly: DataFrame, reuse: bool,
 def _party_rows(spark: SparkSession, t: Tables, scope: str = "results", reuse: bool = False):
     yearly = _yearly(t)
     parsed = _page_facts(spark, t, yearly, reuse, scope)
-    rows = municipality_party_rows(yearly, parsed)
-    if reuse:
-        rows = materialize(spark, rows, "municipality_party_rows")
-    return yearly, parsed, rows
+    return yearly, parsed, municipality_party_rows(yearly, parsed)
 
 
 def _filled_rows(spark: SparkSession, t: Tables) -> DataFrame:

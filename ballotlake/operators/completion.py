@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotlake.functions.joins import row_count_at_most
+from ballotlake.functions.joins import is_small
 from ballotlake.schemas import GEO_COLUMNS
 
 KEY = ["year", "region_id", "district_id", "municipality_id"]
@@ -52,7 +52,7 @@ def _key_year_parties(keys: DataFrame, party_rows: DataFrame) -> DataFrame:
     ``SALT_BUCKETS`` tasks.
     """
     parties = party_rows.select("year", "party_name").distinct()
-    if row_count_at_most(parties, MAX_BROADCAST_PARTIES):
+    if is_small(parties, MAX_BROADCAST_PARTIES):
         return keys.join(F.broadcast(parties), "year", "inner")
     salted = parties.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in KEY]), F.lit(SALT_BUCKETS)).cast("int")

@@ -58,5 +58,5 @@ def test_reach_estimate_is_close(spark, sf001):
 def test_salted_fan_out_matches_broadcast(spark, data_root, monkeypatch):
     base = f"{data_root}/odd"
     expected = rows_of(jobs.missing_parties(spark, base))
-    monkeypatch.setattr(completion, "MAX_BROADCAST_PARTIES", 0)
+    monkeypatch.setattr(completion, "is_small", lambda df, bound: False)
     assert rows_of(jobs.missing_parties(spark, base)) == expected
