@@ -393,6 +393,13 @@ def party_vote_change(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.party_vote_change(shares, t.election_years)
 
 
+def region_swing(spark: SparkSession, base_dir: str, k: int = reports.SWING_K) -> DataFrame:
+    """Parties whose regional vote share rose or fell most between elections."""
+    t = Tables(spark, base_dir)
+    shares = reports.party_share_by_region_year(t.results, t.summaries, t.regions, t.parties)
+    return reports.region_swing(shares, t.election_years, k)
+
+
 def compare_region_votes_routes(spark: SparkSession, base_dir: str, code: str = DEFAULT_REGION) -> DataFrame:
     t = Tables(spark, base_dir)
     view_rows = reports.votes_summary_region_export(t.results, t.summaries, t.regions, t.parties, code)

@@ -30,6 +30,7 @@ from ballotlake.functions.text import normalize_code_argument, normalize_key
 DEFAULT_REGION = "CZ0201"
 SELECTION_YEAR = 2021
 TOP_K = 5
+SWING_K = 3
 PREVIEW_ROWS = 10
 
 # ---------------------------------------------------------------- shared pieces
@@ -288,20 +289,30 @@ def party_share_by_region_year(results: DataFrame, summaries: DataFrame, regions
     return with_total.select(*key, "votes", "region_total", share.alias("share"))
 
 
-def party_vote_change(shares: DataFrame, election_years: DataFrame) -> DataFrame:
-    """Change of each regional party total since the nearest earlier election.
+def _previous_election(shares: DataFrame, election_years: DataFrame) -> DataFrame:
+    """``(year, prev_year)``: each year's nearest earlier election year.
 
-    Rows of the first election year are not output; ``prev_votes`` and
-    ``change`` are null when the party had no row in the earlier year.
+    Covers the election years and every year present in ``shares``; the
+    result has one row per year, so its broadcast is checked against a
+    small bound.
     """
-    key = ["region_id", "region_name", "party_id", "party_name"]
     years = (election_years.select("year", F.lit(True).alias("_election"))
              .unionByName(shares.select("year", F.lit(False).alias("_election")).distinct())
              .groupBy("year").agg(F.max("_election").alias("_election")))
     earlier = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    prev_of = checked_broadcast(
+    return checked_broadcast(
         years.select("year", F.max(F.when(F.col("_election"), F.col("year"))).over(earlier)
                      .cast("int").alias("prev_year")), 100_000)
+
+
+def party_vote_change(shares: DataFrame, election_years: DataFrame) -> DataFrame:
+    """Change of each regional party total since the nearest earlier election.
+
+    Rows of the first election year are not output; ``prev_votes`` and
+    ``change`` are null when the party had no row in the earlier year.
+    """
+    key = ["region_id", "region_name", "party_id", "party_name"]
+    prev_of = _previous_election(shares, election_years)
     current = shares.select("year", *key, "votes").join(prev_of, "year", "inner").where(
         F.col("prev_year").isNotNull())
     previous = shares.select(F.col("year").alias("prev_year"), *key, F.col("votes").alias("prev_votes"))
@@ -310,6 +321,58 @@ def party_vote_change(shares: DataFrame, election_years: DataFrame) -> DataFrame
                          (F.col("votes") - F.col("prev_votes")).cast("bigint").alias("change"))
 
 
+def region_swing(shares: DataFrame, election_years: DataFrame, k: int = SWING_K) -> DataFrame:
+    """Per region and pair of consecutive election years, the biggest share movers.
+
+    ``direction`` is ``rose`` for the ``k`` parties whose share grew most and
+    ``fell`` for the ``k`` whose share dropped most; ``rank`` counts from 1
+    within each direction, ties broken by party name, then id. Pairs come
+    from ``election_years`` alone, so vote rows of other years are never
+    compared. A party without a row in one of the two years has share 0
+    there. Only regions with a nonzero vote total in both years are compared.
+    """
+    region = ["region_id", "region_name"]
+    party = [*region, "party_id", "party_name"]
+    earlier = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    pairs = (election_years.select("year").distinct()
+             .select("year", F.max("year").over(earlier).alias("prev_year"))
+             .where(F.col("prev_year").isNotNull()))
+    # Each share row plays up to two roles: the later year of one pair and
+    # the earlier year of the next; tagging instead of self-joining reads
+    # the shares once.
+    roles = checked_broadcast(
+        pairs.select(F.col("year").alias("_src"), "year", "prev_year", F.lit(True).alias("_later"))
+        .unionByName(pairs.select(F.col("prev_year").alias("_src"), "year", "prev_year",
+                                  F.lit(False).alias("_later"))), 100_000)
+    tagged = shares.select(F.col("year").alias("_src"), *party, "share").join(roles, "_src", "inner")
+    later, known = F.col("_later"), F.col("share").isNotNull()
+    pairs_side_by_side = tagged.groupBy("year", "prev_year", *party).agg(
+        F.max(F.when(later, F.col("share"))).alias("share"),
+        F.max(F.when(~later, F.col("share"))).alias("prev_share"),
+        F.max(later & known).alias("_in_later"),
+        F.max(~later & known).alias("_in_earlier"))
+    group = Window.partitionBy("year", *region)
+    swing = (pairs_side_by_side
+             .withColumn("_both", F.max("_in_later").over(group) & F.max("_in_earlier").over(group))
+             .where(F.col("_both"))
+             .select("year", "prev_year", *party,
+                     F.coalesce("prev_share", F.lit(0.0)).alias("prev_share"),
+                     F.coalesce("share", F.lit(0.0)).alias("share"))
+             .withColumn("share_change", F.col("share") - F.col("prev_share")))
+    # Ranking all rows of a region pair by change puts the risers first in
+    # descending order and the fallers first in ascending order.
+    up = F.row_number().over(group.orderBy(F.col("share_change").desc(), "party_name", "party_id"))
+    down = F.row_number().over(group.orderBy(F.col("share_change").asc(), "party_name", "party_id"))
+    ranked = swing.withColumn("_up", up).withColumn("_down", down)
+    rose = (F.col("share_change") > 0) & (F.col("_up") <= k)
+    fell = (F.col("share_change") < 0) & (F.col("_down") <= k)
+    return (ranked.where(rose | fell)
+            .select("year", "prev_year", *region,
+                    F.when(rose, F.lit("rose")).otherwise(F.lit("fell")).alias("direction"),
+                    F.when(rose, F.col("_up")).otherwise(F.col("_down")).alias("rank"),
+                    "party_id", "party_name", "prev_share", "share", "share_change"))
+
+
 def compare_region_votes_routes(name_rows: DataFrame, view_export: DataFrame) -> DataFrame:
     """Keys where the name route and the view route disagree on votes.
 

@@ -158,6 +158,51 @@ LEFT JOIN shares p ON p.year = prev.prev_year AND p.region_id = c.region_id
 WHERE prev.prev_year IS NOT NULL
 """
 
+REGION_SWING_SQL = f"""
+WITH shares AS ({PARTY_SHARE_BY_REGION_YEAR_SQL}),
+pairs AS (
+  SELECT y.year, (SELECT MAX(e.year) FROM election_years e WHERE e.year < y.year) AS prev_year
+  FROM (SELECT DISTINCT year FROM election_years) y),
+present AS (SELECT DISTINCT year, region_id, region_name FROM shares WHERE share IS NOT NULL),
+both_years AS (
+  SELECT p.year, p.prev_year, c.region_id, c.region_name
+  FROM pairs p
+  JOIN present c ON c.year = p.year
+  JOIN present b ON b.year = p.prev_year AND b.region_id = c.region_id AND b.region_name = c.region_name),
+cur AS (
+  SELECT p.year, p.prev_year, s.region_id, s.region_name, s.party_id, s.party_name, s.share
+  FROM shares s JOIN pairs p ON p.year = s.year),
+bef AS (
+  SELECT p.year, p.prev_year, s.region_id, s.region_name, s.party_id, s.party_name, s.share AS prev_share
+  FROM shares s JOIN pairs p ON p.prev_year = s.year),
+swing AS (
+  SELECT COALESCE(c.year, b.year) AS year, COALESCE(c.prev_year, b.prev_year) AS prev_year,
+         COALESCE(c.region_id, b.region_id) AS region_id, COALESCE(c.region_name, b.region_name) AS region_name,
+         COALESCE(c.party_id, b.party_id) AS party_id, COALESCE(c.party_name, b.party_name) AS party_name,
+         COALESCE(b.prev_share, 0.0) AS prev_share, COALESCE(c.share, 0.0) AS share
+  FROM cur c FULL OUTER JOIN bef b
+    ON c.year = b.year AND c.prev_year = b.prev_year AND c.region_id = b.region_id
+   AND c.region_name = b.region_name AND c.party_id = b.party_id AND c.party_name = b.party_name),
+kept AS (
+  SELECT s.*, s.share - s.prev_share AS share_change
+  FROM swing s JOIN both_years y
+    ON s.year = y.year AND s.prev_year = y.prev_year AND s.region_id = y.region_id
+   AND s.region_name = y.region_name),
+ranked AS (
+  SELECT *, 'rose' AS direction,
+         ROW_NUMBER() OVER (PARTITION BY year, region_id, region_name
+                            ORDER BY share_change DESC, party_name, party_id) AS rank
+  FROM kept WHERE share_change > 0
+  UNION ALL
+  SELECT *, 'fell' AS direction,
+         ROW_NUMBER() OVER (PARTITION BY year, region_id, region_name
+                            ORDER BY share_change ASC, party_name, party_id) AS rank
+  FROM kept WHERE share_change < 0)
+SELECT CAST(year AS INTEGER) AS year, CAST(prev_year AS INTEGER) AS prev_year, region_id, region_name,
+       direction, CAST(rank AS INTEGER) AS rank, party_id, party_name, prev_share, share, share_change
+FROM ranked WHERE rank <= 3
+"""
+
 COMPARE_REGION_VOTES_ROUTES_SQL = f"""
 WITH a AS ({REGION_VOTES_SQL}),
 b AS (

@@ -26,6 +26,7 @@ CASES = {
     "votes_summary_export": reports_sql.VOTES_SUMMARY_EXPORT_SQL,
     "votes_summary_export_all_regions": reports_sql.VOTES_SUMMARY_EXPORT_ALL_REGIONS_SQL,
     "party_share_by_region_year": reports_sql.PARTY_SHARE_BY_REGION_YEAR_SQL,
+    "region_swing": reports_sql.REGION_SWING_SQL,
     "party_vote_change": reports_sql.PARTY_VOTE_CHANGE_SQL,
     "party_share_by_municipality": reports_sql.PARTY_SHARE_BY_MUNICIPALITY_SQL,
     "compare_region_votes_routes": reports_sql.COMPARE_REGION_VOTES_ROUTES_SQL,

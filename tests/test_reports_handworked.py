@@ -4,7 +4,7 @@ import pytest
 
 from ballotlake.operators import reports
 
-from .support import rows_of
+from .support import norm, rows_of
 
 
 @pytest.fixture()
@@ -61,3 +61,17 @@ def test_region_export_equals_filtered_view(tables, code):
     view = reports.votes_summary(*tables)
     expected = rows_of(reports.votes_summary_export(view, code))
     assert rows_of(reports.votes_summary_region_export(*tables, code=code)) == expected
+
+
+def test_region_swing(spark, tables):
+    years = spark.createDataFrame([("a", 2013), ("b", 2021)], "token string, year int")
+    shares = reports.party_share_by_region_year(*tables)
+    got = rows_of(reports.region_swing(shares, years).select(
+        "year", "prev_year", "region_id", "direction", "rank", "party_id", "prev_share", "share", "share_change"))
+    # Alpha: A(1) goes 17/22 -> 1, A(3) goes 5/22 -> absent, B(2) stays at 0;
+    # Beta has no votes in 2013 and is not compared.
+    expected = [(2021, 2013, "CZ0201", "fell", 1, 3, 5 / 22, 0.0, 0.0 - 5 / 22),
+                (2021, 2013, "CZ0201", "rose", 1, 1, 17 / 22, 1.0, 1.0 - 17 / 22)]
+    assert got == [tuple(norm(v) for v in row) for row in expected]
+    all_years = spark.createDataFrame([("a", 2013), ("c", 2017), ("b", 2021)], "token string, year int")
+    assert reports.region_swing(shares, all_years).count() == 0
