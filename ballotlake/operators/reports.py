@@ -289,20 +289,20 @@ def party_share_by_region_year(results: DataFrame, summaries: DataFrame, regions
     return with_total.select(*key, "votes", "region_total", share.alias("share"))
 
 
-def _previous_election(shares: DataFrame, election_years: DataFrame) -> DataFrame:
-    """``(year, prev_year)``: each year's nearest earlier election year.
+def _election_intervals(election_years: DataFrame) -> DataFrame:
+    """``(prev_year, _until)``: years in ``(prev_year, _until]`` follow ``prev_year``.
 
-    Covers the election years and every year present in ``shares``; the
-    result has one row per year, so its broadcast is checked against a
-    small bound.
+    The intervals cover every year exactly once: the first runs from minus
+    infinity (``prev_year`` null) to the first election, the last from the
+    last election on (``_until`` null). One row per election year plus one,
+    so the broadcast is checked against a small bound.
     """
-    years = (election_years.select("year", F.lit(True).alias("_election"))
-             .unionByName(shares.select("year", F.lit(False).alias("_election")).distinct())
-             .groupBy("year").agg(F.max("_election").alias("_election")))
-    earlier = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    years = election_years.select("year").distinct()
+    bounds = years.select(F.col("year").alias("_until")).unionByName(
+        years.select(F.lit(None).cast("int").alias("_until")).distinct())
+    order = Window.orderBy(F.col("_until").asc_nulls_last())
     return checked_broadcast(
-        years.select("year", F.max(F.when(F.col("_election"), F.col("year"))).over(earlier)
-                     .cast("int").alias("prev_year")), 100_000)
+        bounds.select(F.lag("_until").over(order).cast("int").alias("prev_year"), "_until"), 100_000)
 
 
 def party_vote_change(shares: DataFrame, election_years: DataFrame) -> DataFrame:
@@ -310,15 +310,25 @@ def party_vote_change(shares: DataFrame, election_years: DataFrame) -> DataFrame
 
     Rows of the first election year are not output; ``prev_votes`` and
     ``change`` are null when the party had no row in the earlier year.
+    The shares are read once: a range lookup against the broadcast election
+    intervals gives each row its previous election year, and one window per
+    region and party finds that year's row (each window holds one row per
+    year).
     """
     key = ["region_id", "region_name", "party_id", "party_name"]
-    prev_of = _previous_election(shares, election_years)
-    current = shares.select("year", *key, "votes").join(prev_of, "year", "inner").where(
-        F.col("prev_year").isNotNull())
-    previous = shares.select(F.col("year").alias("prev_year"), *key, F.col("votes").alias("prev_votes"))
-    joined = current.join(previous, ["prev_year", *key], "left")
-    return joined.select("year", *key, "prev_year", "votes", "prev_votes",
-                         (F.col("votes") - F.col("prev_votes")).cast("bigint").alias("change"))
+    intervals = _election_intervals(election_years)
+    year = F.col("year")
+    inside = ((intervals["prev_year"].isNull() | (year > intervals["prev_year"]))
+              & (intervals["_until"].isNull() | (year <= intervals["_until"])))
+    located = (shares.select("year", *key, "votes").join(intervals, inside, "inner")
+               .withColumn("_election", F.coalesce(year == F.col("_until"), F.lit(False))))
+    before = Window.partitionBy(*key).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    last_election = F.last(F.when(F.col("_election"), F.struct("year", "votes")), ignorenulls=True).over(before)
+    with_prev = located.withColumn("_last", last_election).where(F.col("prev_year").isNotNull())
+    prev_votes = F.when(F.col("_last.year") == F.col("prev_year"), F.col("_last.votes"))
+    return (with_prev.withColumn("prev_votes", prev_votes.cast("bigint"))
+            .select("year", *key, "prev_year", "votes", "prev_votes",
+                    (F.col("votes") - F.col("prev_votes")).cast("bigint").alias("change")))
 
 
 def region_swing(shares: DataFrame, election_years: DataFrame, k: int = SWING_K) -> DataFrame:

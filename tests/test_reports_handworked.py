@@ -75,3 +75,19 @@ def test_region_swing(spark, tables):
     assert got == [tuple(norm(v) for v in row) for row in expected]
     all_years = spark.createDataFrame([("a", 2013), ("c", 2017), ("b", 2021)], "token string, year int")
     assert reports.region_swing(shares, all_years).count() == 0
+
+
+def test_party_vote_change_between_and_after_elections(spark):
+    years = spark.createDataFrame([("a", 2013), ("b", 2017), ("c", 2021)], "token string, year int")
+    shares = spark.createDataFrame(
+        [(2010, "R", "N", 1, "A", 1), (2013, "R", "N", 1, "A", 10), (2013, "R", "N", 2, "B", 5),
+         (2015, "R", "N", 1, "A", 7), (2017, "R", "N", 1, "A", 12), (2019, "R", "N", 2, "B", 3),
+         (2021, "R", "N", 2, "B", 9), (2025, "R", "N", 1, "A", 4), (2017, "S", "N", 1, "A", 2)],
+        "year int, region_id string, region_name string, party_id bigint, party_name string, votes bigint")
+    got = rows_of(reports.party_vote_change(shares, years).select(
+        "year", "region_id", "party_id", "prev_year", "votes", "prev_votes", "change"))
+    # 2010 and 2013 have no earlier election; 2015 and 2019 fall between
+    # elections; 2025 follows the last one, where A has no row.
+    assert got == [(2015, "R", 1, 2013, 7, 10, -3), (2017, "R", 1, 2013, 12, 10, 2),
+                   (2017, "S", 1, 2013, 2, None, None), (2019, "R", 2, 2017, 3, None, None),
+                   (2021, "R", 2, 2017, 9, None, None), (2025, "R", 1, 2021, 4, None, None)]
