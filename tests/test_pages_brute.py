@@ -9,10 +9,11 @@ import os
 import pytest
 
 from ballotlake import jobs
+from ballotlake.operators import reports_sql
 from ballotlake.sources.tables import Tables
 
 from . import brute
-from .support import multiset, rows_of
+from .support import duck, multiset, rows_of, sql_rows
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -106,3 +107,17 @@ def test_pages_to_top_parties(spark, case, scratch):
     expected = [(i, n, v) for i, (n, v) in enumerate(ranked, start=1)]
     got = jobs.pages_to_top_parties(spark, base, out_dir=scratch)
     assert rows_of(got, ordered=True) == expected or rows_of(got) == multiset(expected)
+
+
+def test_reconcile_pages_with_results(spark, case):
+    base, pages, links, years = case
+    page_votes = {}
+    for r in brute.fill_missing_parties(links, years, pages):
+        if r[7] is not None:
+            key = (r[0], r[5], r[7])
+            page_votes[key] = page_votes.get(key, 0) + brute.lenient_int(r[8])
+    _, db_rows = sql_rows(duck(base), reports_sql.VOTES_BY_MUNICIPALITY_PARTY_SQL)
+    db_votes = {(y, m, p): v for y, m, p, v in db_rows}
+    expected = [(*k, page_votes.get(k), db_votes.get(k)) for k in set(page_votes) | set(db_votes)
+                if page_votes.get(k) != db_votes.get(k)]
+    assert rows_of(jobs.reconcile_pages_with_results(spark, base)) == multiset(expected)
