@@ -263,9 +263,13 @@ def reconcile_pages_with_results(spark: SparkSession, base_dir: str) -> DataFram
     t = Tables(spark, base_dir)
     filled = _filled_rows(spark, t)
     ids = materialize(spark, muni_plan.party_ids(filled), "page_party_ids")
-    page_rows = (muni_plan.results_from_party_rows(filled, ids).join(ids, "party_id", "inner")
-                 .groupBy("year", "municipality_id", "party_name")
-                 .agg(F.sum("votes").cast("bigint").alias("page_votes")))
+    # Ids and names are one to one, so summing by id before attaching the
+    # name gives the same rows and joins only the aggregated ones.
+    page_rows = (muni_plan.results_from_party_rows(filled, ids)
+                 .groupBy("year", "municipality_id", "party_id")
+                 .agg(F.sum("votes").cast("bigint").alias("page_votes"))
+                 .join(ids, "party_id", "inner")
+                 .select("year", "municipality_id", "party_name", "page_votes"))
     db_rows = reports.votes_by_municipality_party(t.results, t.parties).withColumnRenamed("votes", "db_votes")
     keys = ["year", "municipality_id", "party_name"]
     joined = page_rows.join(db_rows, keys, "full_outer")
