@@ -196,8 +196,9 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     again = (lines.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .where("first <> last").select("line", "first"))
     edited = edited_lines(spark, docs, lines).withColumn("first", F.lit(None).cast("long"))
-    gone = again.union(edited).groupBy("line").agg(
-        F.min("first").alias("first"), F.max(F.col("first").isNull()).alias("everywhere"))
+    # Written first: a join of two plain tables can split a line that very many documents share.
+    gone = materialize(spark, again.union(edited).groupBy("line").agg(
+        F.min("first").alias("first"), F.max(F.col("first").isNull()).alias("everywhere")), "gone")
     removed = (lines.select("line", "doc_id").join(gone, "line").where("everywhere OR doc_id > first")
                .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line").alias("_gone")))
 

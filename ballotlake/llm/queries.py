@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotlake.llm import line_dedup, mixing, near_duplicates, packing, quality_model
+from ballotlake.llm import (
+    license_scan, line_dedup, mixing, near_duplicates, packing, page_text, quality_model, quality_rules, vector_search)
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -50,3 +51,23 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("doc_id", quality_model.held_out(F.col("doc_id")).alias("held_out"),
                          F.col("quality_score").alias("score"),
                          (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    return vector_search.nearest_neighbours(spark, table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def documents_by_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document and whether the quality rules keep it."""
+    return quality_rules.judge(spark, table(spark, base_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article text of every stored page."""
+    return page_text.extract_main_text(spark, table(spark, base_dir, "pages"))
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its place and coverage."""
+    return license_scan.scan_licenses(table(spark, base_dir, "documents"))
