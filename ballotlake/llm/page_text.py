@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlake.functions.joins import checked_broadcast
-from ballotlake.llm.html_text import CONTAINERS, Page, read_page, subtree_hashes, text_hash
+from ballotlake.llm.html_text import Page, read_page, subtree_hashes, text_hash
 from ballotlake.plans.storage import materialize
 
 LEAST_PAGES = 5       # different pages a template occurs on at least
 LEAST_SHARE = 0.01    # of the host's pages; so a host has at most 100 templates per container of a page
 
+#: Containers without a meaning of their own; lists and tables that recur may belong to the articles.
+REMOVABLE = frozenset(["div", "section", "center", "details"])
 #: Elements and roles that never hold the article.
 ASIDE_TAGS = frozenset("head nav aside footer form menu dialog select button search".split())
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu".split())
@@ -66,14 +68,10 @@ def main_blocks(page: Page, templates: set[int]) -> list[str]:
         inside = [True] * len(page.nodes)
     if templates:
         for i, (node, key) in enumerate(zip(page.nodes, subtree_hashes(page))):
-            gone[i] = gone[i] or (node.parent >= 0 and gone[node.parent]) or (_removable(node.tag) and key in templates)
+            gone[i] = gone[i] or (node.parent >= 0 and gone[node.parent]) or (node.tag in REMOVABLE and key in templates)
     return [text for i, text in page.blocks if inside[i] and not gone[i]]
 
 
-def _removable(tag: str) -> bool:
-    return tag in CONTAINERS and tag not in ("html", "body", "main", "article")
-
-
 def site_templates(pages: DataFrame) -> DataFrame:
     """``(host, templates)``: hashes of containers that recur on many pages of ``pages(host, html)``."""
     @F.pandas_udf("struct<page long, parts array<long>>")
@@ -84,7 +82,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
                 page = read_page(source)
                 hashes = subtree_hashes(page)
                 whole = text_hash("\0".join(main_blocks(page, set())))
-                rows.append((whole, list({h for n, h in zip(page.nodes, hashes) if _removable(n.tag)})))
+                rows.append((whole, list({h for n, h in zip(page.nodes, hashes) if n.tag in REMOVABLE})))
             yield pd.DataFrame(rows, columns=["page", "parts"])
 
     # Part 0 stands for the page itself.

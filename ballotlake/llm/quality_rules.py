@@ -21,7 +21,9 @@ SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 RUN = 5  # words in a window that counts as repeated
 
-TEXT = F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -59,26 +61,27 @@ def _repeated_words(words: Column) -> Column:
 
 def text_statistics(docs: DataFrame) -> DataFrame:
     """``docs`` with word, symbol, line and repetition counts of the whole text."""
-    lines = F.filter(F.split(TEXT, "\n"), lambda line: F.btrim(line, F.lit(WHITE)) != "")
-    counts = _once(_words(TEXT), lambda w: F.struct(F.size(w).cast("long").alias("n_words"),
+    lines = F.filter(F.split(_text(), "\n"), lambda line: F.btrim(line, F.lit(WHITE)) != "")
+    counts = _once(_words(_text()), lambda w: F.struct(F.size(w).cast("long").alias("n_words"),
                                                     _repeated_words(w).cast("long").alias("n_repeat_words")))
     repeated = _once(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
     return (docs.withColumn("_counts", counts)
             .withColumns({"n_words": F.col("_counts.n_words"),
-                          "word_chars": F.char_length(F.translate(TEXT, WHITE, "")).cast("long"),
-                          "n_symbols": _count_of(TEXT, SYMBOLS).cast("long"),
+                          "word_chars": F.char_length(F.translate(_text(), WHITE, "")).cast("long"),
+                          "n_symbols": _count_of(_text(), SYMBOLS).cast("long"),
                           "n_dup_lines": repeated.cast("long"),
                           "n_repeat_words": F.col("_counts.n_repeat_words")})
             .drop("_counts"))
 
 
-#: Conditions that reject a document, over its text and the statistics above.
-RULES: dict[str, Column] = {
-    "symbols": 5 * F.col("n_symbols") > F.col("n_words"),
-    "word_length": ~F.col("word_chars").between(2 * F.col("n_words"), 20 * F.col("n_words")),
-    "shouting": 2 * _count_of(TEXT, CAPITALS) > F.col("word_chars"),
-    "exclamations": 4 * _count_of(TEXT, "!") > F.col("n_words"),
-}
+def standard_rules() -> dict[str, Column]:
+    """Conditions that reject a document, over its text and the statistics above."""
+    return {
+        "symbols": 5 * F.col("n_symbols") > F.col("n_words"),
+        "word_length": ~F.col("word_chars").between(2 * F.col("n_words"), 20 * F.col("n_words")),
+        "shouting": 2 * _count_of(_text(), CAPITALS) > F.col("word_chars"),
+        "exclamations": 4 * _count_of(_text(), "!") > F.col("n_words"),
+    }
 
 
 def order_rules(spark: SparkSession, rows: DataFrame, rules: dict[str, Column], sample_rows: int = 2000) -> list[str]:
@@ -115,7 +118,7 @@ def judge(spark: SparkSession, docs: DataFrame, rules: dict[str, Column] | None
     texts count as empty and fail.  Every row gets its own verdict, repeated
     rows too; existing columns with the new names are replaced.
     """
-    rules = RULES if rules is None else rules
+    rules = standard_rules() if rules is None else rules
     rows = text_statistics(docs).withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
     order = order_rules(spark, text_statistics(docs.limit(2000)), rules)
