@@ -93,12 +93,14 @@ def lenient_int(c) -> Column:
     Every no-break space is removed, then the text is read as a decimal or
     exponent number and truncated toward zero.  Null, empty text, dashes,
     decimal commas and anything else that is not such a number give 0.
-    The route goes through ``decimal`` rather than ``double`` so that large
-    counts stay exact and suffixes like ``12d`` are rejected.
+    Plain numbers go through ``decimal`` rather than ``double`` so that large
+    counts stay exact.
     """
     text = remove_nbsp(_col(c).cast("string"))
-    number = F.when(text.rlike(_DECIMAL_NUMBER),
-                    text.try_cast("decimal(38,10)").try_cast("bigint"))
+    # Casting a decimal rounds, so the fraction goes first; with an exponent it may hold whole digits.
+    whole = F.when(text.rlike("[eE]"), text.try_cast("double").try_cast("bigint")).otherwise(
+        F.regexp_replace(text, r"\.\d*", "").try_cast("decimal(38,0)").try_cast("bigint"))
+    number = F.when(text.rlike(_DECIMAL_NUMBER), whole)
     return F.coalesce(number, F.lit(0).cast("bigint"))
 
 
@@ -110,10 +112,9 @@ def is_strict_integer(c) -> Column:
 def strict_int(c) -> Column:
     """Cast to integer and fail the query on anything that is not a number.
 
-    With ANSI mode on (Spark's default) a bad value raises an error, as the
-    SQL view's ``CAST(... AS INTEGER)`` does.
+    With ANSI mode on (Spark's default) a bad value raises an error.
     """
-    return _col(c).cast("int")
+    return _col(c).cast("bigint")
 
 
 def count_text_to_long(c) -> Column:

@@ -104,8 +104,7 @@ def yearly_links_csv(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 def page_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stored page parsed into headings, tables, rows and cells."""
-    stored = Tables(spark, base_dir).result_pages.select("url", "status", "fetched_at", "html")
-    return parse_pages(stored.repartition(pages.parse_parallelism(spark)))
+    return parse_pages(Tables(spark, base_dir).result_pages.select("url", "status", "fetched_at", "html"))
 
 
 def page_heading(spark: SparkSession, base_dir: str, tag: str = "h3", label: str = "Kraj: ") -> DataFrame:
@@ -218,7 +217,7 @@ def extraction_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     linked = fetched.withColumn("has_page", F.coalesce(F.col("has_page"), F.lit(False)))
     turnout_rows = municipality_turnout_rows(yearly, parsed)
     filled = completion.fill_missing_parties(yearly, rows)
-    return muni_plan.extraction_coverage(yearly, linked, turnout_rows, rows, filled)
+    return muni_plan.extraction_coverage(t.election_years, linked, turnout_rows, rows, filled)
 
 
 def district_party_votes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -261,7 +260,7 @@ def pages_to_top_parties(spark: SparkSession, base_dir: str, code: str = DEFAULT
 def reconcile_pages_with_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys where page-derived votes and database votes disagree."""
     t = Tables(spark, base_dir)
-    filled = _filled_rows(spark, t)
+    filled = materialize(spark, _filled_rows(spark, t), "filled_rows")
     ids = materialize(spark, muni_plan.party_ids(filled), "page_party_ids")
     # Ids and names are one to one, so summing by id before attaching the
     # name gives the same rows and joins only the aggregated ones.
@@ -321,7 +320,7 @@ def _region_votes(t: Tables, code: str) -> DataFrame:
 def region_votes(spark: SparkSession, base_dir: str, code: str = DEFAULT_REGION,
                  out_dir: str | None = None) -> DataFrame:
     """Positive votes of one region by year, municipality and party name; CSV export."""
-    rows = _region_votes(Tables(spark, base_dir), code)
+    rows = materialize(spark, _region_votes(Tables(spark, base_dir), code), "region_votes_rows")
     write_csv(rows, output_dir(spark, out_dir, "region_votes"), single_file=True,
               order_by=["year", "municipality_id", "party_name"])
     return rows
@@ -343,7 +342,7 @@ def _all_regions(t: Tables) -> DataFrame:
 
 def region_votes_all_regions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The regional export of every region in one pass; one CSV folder per code."""
-    rows = _all_regions(Tables(spark, base_dir))
+    rows = materialize(spark, _all_regions(Tables(spark, base_dir)), "all_region_rows")
     write_csv(rows, output_dir(spark, out_dir, "region_votes_all_regions"), partition_by=["region_id"])
     return rows
 
@@ -367,7 +366,8 @@ def votes_summary_export(spark: SparkSession, base_dir: str, code: str = DEFAULT
                          out_dir: str | None = None) -> DataFrame:
     """View rows of one exact region code with positive votes; CSV export."""
     t = Tables(spark, base_dir)
-    rows = reports.votes_summary_region_export(t.results, t.summaries, t.regions, t.parties, code)
+    view = reports.votes_summary_region_export(t.results, t.summaries, t.regions, t.parties, code)
+    rows = materialize(spark, view, "votes_summary_rows")
     write_csv(rows, output_dir(spark, out_dir, "votes_summary_export"))
     return rows
 
@@ -375,7 +375,7 @@ def votes_summary_export(spark: SparkSession, base_dir: str, code: str = DEFAULT
 def votes_summary_export_all_regions(spark: SparkSession, base_dir: str,
                                      out_dir: str | None = None) -> DataFrame:
     """All positive view rows; CSV with one folder per region code."""
-    rows = reports.votes_summary_positive(_view(Tables(spark, base_dir)))
+    rows = materialize(spark, reports.votes_summary_positive(_view(Tables(spark, base_dir))), "votes_summary_rows")
     write_csv(rows, output_dir(spark, out_dir, "votes_summary_export_all_regions"),
               partition_by=["region_id"])
     return rows

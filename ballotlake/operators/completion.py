@@ -27,8 +27,9 @@ def _null_safe(left: DataFrame, right: DataFrame, columns) -> F.Column:
 
 
 def link_keys(yearly_links: DataFrame) -> DataFrame:
-    """Distinct municipality keys of the yearly links, with one set of names."""
-    return yearly_links.groupBy(*KEY).agg(*[F.min(c).alias(c) for c in KEY_NAMES])
+    """Distinct municipality keys of the yearly links, with the names of one link row each."""
+    return (yearly_links.groupBy(*KEY).agg(F.min(F.struct(*KEY_NAMES)).alias("_names"))
+            .select(*KEY, *[F.col(f"_names.{c}").alias(c) for c in KEY_NAMES]))
 
 
 def distinct_parties(party_rows: DataFrame) -> DataFrame:
@@ -42,18 +43,14 @@ MAX_BROADCAST_PARTIES = 100_000
 SALT_BUCKETS = 64
 
 
-def _key_year_parties(keys: DataFrame, party_rows: DataFrame) -> DataFrame:
-    """Every key paired with every party name of its year.
+def _key_year_parties(keys: DataFrame, parties: DataFrame) -> DataFrame:
+    """Every key paired with every party name of its year, for party lists too large to broadcast.
 
     The join key is the year alone, which has very few values, so a plain
-    shuffle join would put a whole year in one task.  When the checked party
-    list is small it is broadcast; otherwise it is replicated over salt
-    buckets and each key is hashed to one bucket, spreading a year over
-    ``SALT_BUCKETS`` tasks.
+    shuffle join would put a whole year in one task.  The list is replicated
+    over salt buckets and each key is hashed to one bucket, spreading a year
+    over ``SALT_BUCKETS`` tasks.
     """
-    parties = party_rows.select("year", "party_name").distinct()
-    if is_small(parties, MAX_BROADCAST_PARTIES):
-        return keys.join(F.broadcast(parties), "year", "inner")
     salted = parties.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in KEY]), F.lit(SALT_BUCKETS)).cast("int")
     return (keys.withColumn("_salt", bucket)
@@ -70,9 +67,23 @@ def parties_per_municipality(yearly_links: DataFrame, party_rows: DataFrame) ->
 
 
 def missing_parties_with_names(yearly_links: DataFrame, party_rows: DataFrame) -> DataFrame:
-    """Missing (key, party) pairs, carrying the key's names from its link rows."""
+    """Missing (key, party) pairs, carrying the key's names from one of its link rows.
+
+    Each key meets the set of parties on its page and takes what its year's
+    checked, broadcast party list has beyond it, so only keys are shuffled and
+    never the grid of keys and parties.
+    """
     keys = link_keys(yearly_links)
-    grid = _key_year_parties(keys, party_rows).select(*KEY, *KEY_NAMES, "party_name")
+    parties = distinct_parties(party_rows)
+    if is_small(parties, MAX_BROADCAST_PARTIES):
+        of_year = parties.groupBy("year").agg(F.collect_list("party_name").alias("_all"))
+        shown = party_rows.groupBy(*KEY).agg(F.collect_set("party_name").alias("_shown"))
+        known = (keys.join(shown, _null_safe(keys, shown, KEY), "left")
+                 .select(*[keys[c] for c in KEY + KEY_NAMES],
+                         F.coalesce("_shown", F.array().cast("array<string>")).alias("_shown")))
+        return known.join(F.broadcast(of_year), "year").select(
+            *KEY, *KEY_NAMES, F.explode(F.array_except("_all", "_shown")).alias("party_name"))
+    grid = _key_year_parties(keys, parties).select(*KEY, *KEY_NAMES, "party_name")
     present = party_rows.select(*KEY, "party_name").distinct()
     return grid.join(present, _null_safe(grid, present, KEY + ["party_name"]), "left_anti")
 

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballotlake.functions.joins import checked_broadcast
+from ballotlake.functions.joins import checked_broadcast, is_small
 from ballotlake.functions.text import normalize_code_argument, normalize_key
 
 DEFAULT_REGION = "CZ0201"
@@ -136,6 +136,21 @@ def _apply_weights(per_party: DataFrame, weights: DataFrame) -> DataFrame:
     return weighted.withColumn("votes", votes).where(F.col("votes") > 0).drop("_weight")
 
 
+def _votes_within(results: DataFrame, keys: DataFrame) -> DataFrame:
+    """Votes per (year, municipality, party id) of the municipalities in ``keys``.
+
+    Small key sets are broadcast and cut the fact rows before they are summed.
+    Larger ones are joined to the sums, so the capital's many rows never meet
+    in one task.
+    """
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("year", "municipality_id", "party_id").agg(F.sum("votes").alias("votes"))
+
+    if is_small(keys):
+        return summed(results.join(F.broadcast(keys), keys.columns, "left_semi"))
+    return summed(results).join(keys, keys.columns, "left_semi")
+
+
 def region_votes(results: DataFrame, summaries: DataFrame, regions: DataFrame,
                  parties: DataFrame, code: str = DEFAULT_REGION) -> DataFrame:
     """Positive votes per (year, municipality, party name) of one region.
@@ -144,10 +159,8 @@ def region_votes(results: DataFrame, summaries: DataFrame, regions: DataFrame,
     compared upper-cased) and their results of every year are summed; rows
     are weighted by the number of matching summary and region rows.
     """
-    selected = checked_broadcast(region_municipalities(summaries, code).select("municipality_id").distinct())
-    chosen = results.select("year", "municipality_id", "party_id", "votes").join(
-        selected, "municipality_id", "left_semi")
-    per_party = votes_by_municipality_party(chosen, parties)
+    selected = region_municipalities(summaries, code).select("municipality_id").distinct()
+    per_party = votes_by_municipality_party(_votes_within(results, selected), parties)
     weights = _summary_weights(summaries.join(selected, "municipality_id", "left_semi"), regions)
     return (_apply_weights(per_party, weights)
             .select("municipality_id", "party_name", "votes", "year"))
@@ -231,12 +244,11 @@ def _view_rows(results: DataFrame, summaries: DataFrame, regions: DataFrame,
     # region code the fact table is first cut to that region's (year,
     # municipality) keys, so the rest of the country is never aggregated.
     geo = summary_regions(summaries, regions)
-    if code is not None:
+    if code is None:
+        per_party = results.groupBy("year", "municipality_id", "party_id").agg(F.sum("votes").alias("votes"))
+    else:
         geo = geo.where(F.col("region_id") == F.lit(code))
-        keys = checked_broadcast(geo.select("year", "municipality_id").distinct())
-        results = results.join(keys, ["year", "municipality_id"], "left_semi")
-    per_party = (results.groupBy("year", "municipality_id", "party_id")
-                 .agg(F.sum("votes").alias("votes")))
+        per_party = _votes_within(results, geo.select("year", "municipality_id").distinct())
     named = per_party.join(checked_broadcast(parties.select("party_id", "party_name")), "party_id", "inner")
     return named.join(geo, ["year", "municipality_id"], "inner")
 

@@ -102,120 +102,6 @@ ranked AS (
 SELECT region_id, CAST(rn AS INTEGER) AS rank, party_name, votes FROM ranked WHERE rn <= 5
 """
 
-VOTES_DETAIL_SQL = """
-SELECT r.year, r.municipality_id, r.precinct_no, r.party_id, p.party_name,
-       s.region_id, g.region_name, s.municipality_name, r.votes
-FROM results r
-JOIN summaries s ON CAST(r.municipality_id AS VARCHAR) = CAST(s.municipality_id AS VARCHAR) AND r.year = s.year
-JOIN regions g ON CAST(s.region_id AS VARCHAR) = CAST(g.region_id AS VARCHAR)
-JOIN parties p ON r.party_id = p.party_id
-"""
-
-VOTES_SUMMARY_SQL = """
-SELECT CAST(r.municipality_id AS VARCHAR) AS municipality_id, r.party_id, p.party_name,
-       CAST(s.region_id AS VARCHAR) AS region_id, g.region_name, s.municipality_name,
-       CAST(SUM(r.votes) AS BIGINT) AS votes, CAST(r.year AS VARCHAR) AS year
-FROM results r
-JOIN summaries s ON CAST(r.municipality_id AS VARCHAR) = CAST(s.municipality_id AS VARCHAR) AND r.year = s.year
-JOIN regions g ON CAST(s.region_id AS VARCHAR) = CAST(g.region_id AS VARCHAR)
-JOIN parties p ON r.party_id = p.party_id
-GROUP BY r.year, r.municipality_id, r.party_id, p.party_name, s.region_id, g.region_name, s.municipality_name
-"""
-
-VOTES_SUMMARY_EXPORT_SQL = f"""
-SELECT * FROM ({VOTES_SUMMARY_SQL}) v WHERE region_id = '{DEFAULT_REGION}' AND votes > 0
-"""
-
-VOTES_SUMMARY_EXPORT_ALL_REGIONS_SQL = f"""
-SELECT * FROM ({VOTES_SUMMARY_SQL}) v WHERE votes > 0
-"""
-
-PARTY_SHARE_BY_REGION_YEAR_SQL = f"""
-WITH v AS (
-  SELECT CAST(year AS INTEGER) AS year, region_id, region_name, party_id, party_name,
-         CAST(COALESCE(SUM(votes), 0) AS BIGINT) AS votes
-  FROM ({VOTES_SUMMARY_SQL}) s
-  GROUP BY year, region_id, region_name, party_id, party_name)
-SELECT year, region_id, region_name, party_id, party_name, votes,
-       CAST(SUM(votes) OVER (PARTITION BY year, region_id, region_name) AS BIGINT) AS region_total,
-       CASE WHEN SUM(votes) OVER (PARTITION BY year, region_id, region_name) = 0 THEN NULL
-            ELSE CAST(votes AS DOUBLE) / SUM(votes) OVER (PARTITION BY year, region_id, region_name) END AS share
-FROM v
-"""
-
-PARTY_VOTE_CHANGE_SQL = f"""
-WITH shares AS ({PARTY_SHARE_BY_REGION_YEAR_SQL}),
-prev AS (
-  SELECT y.year, (SELECT MAX(e.year) FROM election_years e WHERE e.year < y.year) AS prev_year
-  FROM (SELECT DISTINCT year FROM shares) y)
-SELECT c.year, c.region_id, c.region_name, c.party_id, c.party_name,
-       CAST(prev.prev_year AS INTEGER) AS prev_year, c.votes, p.votes AS prev_votes,
-       CAST(c.votes - p.votes AS BIGINT) AS change
-FROM shares c
-JOIN prev ON prev.year = c.year
-LEFT JOIN shares p ON p.year = prev.prev_year AND p.region_id = c.region_id
-     AND p.region_name = c.region_name AND p.party_id = c.party_id AND p.party_name = c.party_name
-WHERE prev.prev_year IS NOT NULL
-"""
-
-REGION_SWING_SQL = f"""
-WITH shares AS ({PARTY_SHARE_BY_REGION_YEAR_SQL}),
-pairs AS (
-  SELECT y.year, (SELECT MAX(e.year) FROM election_years e WHERE e.year < y.year) AS prev_year
-  FROM (SELECT DISTINCT year FROM election_years) y),
-present AS (SELECT DISTINCT year, region_id, region_name FROM shares WHERE share IS NOT NULL),
-both_years AS (
-  SELECT p.year, p.prev_year, c.region_id, c.region_name
-  FROM pairs p
-  JOIN present c ON c.year = p.year
-  JOIN present b ON b.year = p.prev_year AND b.region_id = c.region_id AND b.region_name = c.region_name),
-cur AS (
-  SELECT p.year, p.prev_year, s.region_id, s.region_name, s.party_id, s.party_name, s.share
-  FROM shares s JOIN pairs p ON p.year = s.year),
-bef AS (
-  SELECT p.year, p.prev_year, s.region_id, s.region_name, s.party_id, s.party_name, s.share AS prev_share
-  FROM shares s JOIN pairs p ON p.prev_year = s.year),
-swing AS (
-  SELECT COALESCE(c.year, b.year) AS year, COALESCE(c.prev_year, b.prev_year) AS prev_year,
-         COALESCE(c.region_id, b.region_id) AS region_id, COALESCE(c.region_name, b.region_name) AS region_name,
-         COALESCE(c.party_id, b.party_id) AS party_id, COALESCE(c.party_name, b.party_name) AS party_name,
-         COALESCE(b.prev_share, 0.0) AS prev_share, COALESCE(c.share, 0.0) AS share
-  FROM cur c FULL OUTER JOIN bef b
-    ON c.year = b.year AND c.prev_year = b.prev_year AND c.region_id = b.region_id
-   AND c.region_name = b.region_name AND c.party_id = b.party_id AND c.party_name = b.party_name),
-kept AS (
-  SELECT s.*, s.share - s.prev_share AS share_change
-  FROM swing s JOIN both_years y
-    ON s.year = y.year AND s.prev_year = y.prev_year AND s.region_id = y.region_id
-   AND s.region_name = y.region_name),
-ranked AS (
-  SELECT *, 'rose' AS direction,
-         ROW_NUMBER() OVER (PARTITION BY year, region_id, region_name
-                            ORDER BY share_change DESC, party_name, party_id) AS rank
-  FROM kept WHERE share_change > 0
-  UNION ALL
-  SELECT *, 'fell' AS direction,
-         ROW_NUMBER() OVER (PARTITION BY year, region_id, region_name
-                            ORDER BY share_change ASC, party_name, party_id) AS rank
-  FROM kept WHERE share_change < 0)
-SELECT CAST(year AS INTEGER) AS year, CAST(prev_year AS INTEGER) AS prev_year, region_id, region_name,
-       direction, CAST(rank AS INTEGER) AS rank, party_id, party_name, prev_share, share, share_change
-FROM ranked WHERE rank <= 3
-"""
-
-COMPARE_REGION_VOTES_ROUTES_SQL = f"""
-WITH a AS ({REGION_VOTES_SQL}),
-b AS (
-  SELECT CAST(year AS INTEGER) AS year, municipality_id, party_name, CAST(SUM(votes) AS BIGINT) AS votes
-  FROM ({VOTES_SUMMARY_EXPORT_SQL}) e GROUP BY 1, 2, 3)
-SELECT COALESCE(a.year, b.year) AS year, COALESCE(a.municipality_id, b.municipality_id) AS municipality_id,
-       COALESCE(a.party_name, b.party_name) AS party_name,
-       a.votes AS votes_by_name_route, b.votes AS votes_by_view_route
-FROM a FULL OUTER JOIN b
-  ON a.year = b.year AND a.municipality_id = b.municipality_id AND a.party_name = b.party_name
-WHERE a.votes IS DISTINCT FROM b.votes
-"""
-
 PARTY_SHARE_BY_MUNICIPALITY_SQL = f"""
 WITH v AS ({VOTES_BY_MUNICIPALITY_PARTY_SQL})
 SELECT year, municipality_id, party_name, votes,

@@ -20,12 +20,12 @@ def parsed_region_pages(spark: SparkSession, pages: DataFrame,
     """Region manifest left-joined to the latest fetch of each URL, parsed.
 
     Columns: ``region_no``, ``url``, ``status``, ``has_page`` and the parsed
-    page columns.  Pages of other URLs are pruned before the latest-fetch
-    shuffle, so only region pages are parsed.
+    page columns.  The scan itself is filtered to the region URLs, so no other
+    page's body is read.
     """
     manifest = region_manifest(spark, template, first, last)
-    wanted = F.broadcast(manifest.select("url"))
-    latest = latest_pages(pages.join(wanted, "url", "left_semi"))
+    urls = [template.replace("{}", str(number)) for number in range(first, last + 1)]
+    latest = latest_pages(pages.where(F.col("url").isin(urls)))
     judged = (F.broadcast(manifest).join(latest, "url", "left")
               .withColumn("has_page", F.col("fetched_at").isNotNull())
               .select("region_no", "url", "status", "has_page", "html"))

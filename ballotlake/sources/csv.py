@@ -32,10 +32,11 @@ def write_csv(df: DataFrame, path: str, partition_by=None, single_file: bool = F
     task writes everything); ``order_by`` sorts the rows first, which with
     ``single_file`` gives one globally ordered file.
     """
-    if order_by:
-        df = df.orderBy(*order_by)
     if single_file:
-        df = df.coalesce(1)
+        df = df.repartition(1)
+        df = df.sortWithinPartitions(*order_by) if order_by else df
+    elif order_by:
+        df = df.orderBy(*order_by)
     writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -48,11 +49,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
 
     Every declared column must appear in the header (in any order); empty
     fields read as null, other text is kept exactly.  ``multiLine`` allows
-    quoted line breaks, so each file is read by one task.
+    quoted line breaks, so each file is read by one task.  A folder without
+    files, as an export of no rows leaves it, gives no rows.
     """
+    fields = list(schema.fields) + (list(extra_columns.fields) if extra_columns else [])
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    if files.select("path").isEmpty():
+        return spark.createDataFrame([], T.StructType(fields))
     raw = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
            .option("mode", "FAILFAST").csv(path))
-    fields = list(schema.fields) + (list(extra_columns.fields) if extra_columns else [])
     missing = [f.name for f in fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")

@@ -199,9 +199,8 @@ def fill_missing_parties(links, years, pages):
     for l in yl:
         k = (l["year"], l["region_id"], l["district_id"], l["municipality_id"])
         names = (l["region_name"], l["district_name"], l["municipality_name"])
-        prev = names_by_key.get(k)
-        names_by_key[k] = names if prev is None else tuple(
-            min((a for a in (p, q) if a is not None), default=None) for p, q in zip(prev, names))
+        # Any one row's names will do; the smallest row makes the choice definite.
+        names_by_key[k] = min(names_by_key.get(k, names), names, key=lambda row: [(n is not None, n or "") for n in row])
     year_parties, key_parties = {}, {}
     for r in party_rows:
         year_parties.setdefault(r[0], set()).add(r[7])

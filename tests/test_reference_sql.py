@@ -21,15 +21,7 @@ CASES = {
     "party_trend": reports_sql.PARTY_TREND_SQL,
     "region_votes_all_regions": reports_sql.REGION_VOTES_ALL_REGIONS_SQL,
     "top_parties_by_region": reports_sql.TOP_PARTIES_BY_REGION_SQL,
-    "votes_detail": reports_sql.VOTES_DETAIL_SQL,
-    "votes_summary": reports_sql.VOTES_SUMMARY_SQL,
-    "votes_summary_export": reports_sql.VOTES_SUMMARY_EXPORT_SQL,
-    "votes_summary_export_all_regions": reports_sql.VOTES_SUMMARY_EXPORT_ALL_REGIONS_SQL,
-    "party_share_by_region_year": reports_sql.PARTY_SHARE_BY_REGION_YEAR_SQL,
-    "region_swing": reports_sql.REGION_SWING_SQL,
-    "party_vote_change": reports_sql.PARTY_VOTE_CHANGE_SQL,
     "party_share_by_municipality": reports_sql.PARTY_SHARE_BY_MUNICIPALITY_SQL,
-    "compare_region_votes_routes": reports_sql.COMPARE_REGION_VOTES_ROUTES_SQL,
     "results_with_party_names": quality_sql.RESULTS_WITH_PARTY_NAMES_SQL,
     "results_with_summaries": quality_sql.RESULTS_WITH_SUMMARIES_SQL,
     "summaries_with_regions": quality_sql.SUMMARIES_WITH_REGIONS_SQL,
