@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,27 +201,30 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     removed = (lines.select("line", "doc_id").join(gone, "line").where("everywhere OR doc_id > first")
                .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line").alias("_gone")))
 
-    @F.pandas_udf("text string, n_lines long, n_removed long")
-    def cut(texts: pd.Series, gone: pd.Series, known: pd.Series) -> pd.DataFrame:
-        rows = []
-        for row, data, offsets in text_blocks(pa.array(texts, pa.string())):
+    @F.arrow_udf("text string, n_lines long, n_removed long")
+    def cut(texts: pa.Array, gone: pa.Array, known: pa.Array) -> pa.Array:
+        shape = pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_removed", pa.int64())])
+        blocks = [pa.array([], shape)]
+        for row, data, offsets in text_blocks(texts):
+            rows = []
             lines = Lines(data, offsets)
             ends = np.append(lines.bounds[1:], len(data))
             for i in range(len(offsets) - 1):
                 low, high = np.searchsorted(lines.owner, [i, i + 1])
                 hashes, long_enough = lines.hash[low:high], lines.count[low:high] >= LEAST_WORDS
-                text, drop = texts.iloc[row + i], np.zeros(high - low, bool)
-                if known.iloc[row + i]:
+                text, drop = texts[row + i].as_py(), np.zeros(high - low, bool)
+                if known[row + i].as_py():
                     drop[:] = True
                     drop[np.unique(hashes, return_index=True)[1]] = False
-                    if gone.iloc[row + i] is not None:
-                        drop |= np.isin(hashes, gone.iloc[row + i])
+                    if gone[row + i].is_valid:
+                        drop |= np.isin(hashes, np.asarray(gone[row + i].values))
                     drop &= long_enough
                 if drop.any():
                     kept = b"".join(data[lines.bounds[at]:ends[at]].tobytes() for at in low + np.flatnonzero(~drop))
                     text = kept.decode().removesuffix("\n") if kept.strip() else ""
-                rows.append((text, int(long_enough.sum()), int(drop.sum())))
-        return pd.DataFrame(rows, columns=["text", "n_lines", "n_removed"])
+                rows.append({"text": text, "n_lines": int(long_enough.sum()), "n_removed": int(drop.sum())})
+            blocks.append(pa.array(rows, shape))
+        return pa.concat_arrays(blocks)
 
     done = (docs.join(removed, F.col("doc_id").cast("long") == F.col("_doc_id"), "left")
             .withColumn("_cut", cut(F.col("text").cast("string"), "_gone", F.col("doc_id").isNotNull())))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 END_ID = 1           # closes every document
-WORD_CACHE = 1_500_000  # words whose ids a task remembers
+WORD_CACHE = 1_000_000  # words whose ids a task remembers
 POOL_TOKENS = 1 << 22  # ids that wait in a task's pool at most before sequences are filled
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "

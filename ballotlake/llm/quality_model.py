@@ -11,10 +11,8 @@ Training runs in numpy on a bounded sample; scoring runs inside Spark tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -182,9 +180,9 @@ def score_documents(docs: DataFrame, net: Network) -> DataFrame:
     All other columns and repeated rows are kept; an existing column of that
     name is replaced.
     """
-    @F.pandas_udf("double")
-    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(score(net, texts.tolist()), dtype="float64")
+    @F.arrow_udf("double")
+    def scores(texts: pa.Array) -> pa.Array:
+        parts = [score(net, texts.slice(low, 256).to_pylist()) for low in range(0, len(texts), 256)]
+        return pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
     return docs.withColumn("quality_score", scores(F.col("text").cast("string")))
