@@ -153,7 +153,7 @@ def edited_lines(spark: SparkSession, docs: DataFrame, lines: DataFrame) -> Data
     emitted = materialize(spark, variants(texts), "variants")
 
     order = F.struct("doc_id", "number", "line")
-    first = lambda role: F.min(F.when(F.col("role") == role, order))
+    first = lambda role: F.min(F.when(F.col("role") == role, order))
     groups = (emitted.groupBy("key")
               .agg(first(0).alias("whole"), first(1).alias("removed"), first(2).alias("masked"),
                    F.min("line").alias("low"), F.max("line").alias("high"))

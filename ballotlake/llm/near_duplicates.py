@@ -54,7 +54,8 @@ def _signature(grams: np.ndarray) -> bytes:
     low = np.full(SIGNATURE, np.iinfo(np.uint64).max, np.uint64)
     for i in range(0, len(grams), 4096):
         low = np.minimum(low, (grams[i:i + 4096, None] * MULTIPLIERS).min(0))
-    return (low >> np.uint64(32)).astype("<u4").tobytes()
+    # The lowest bytes of all values come first; they suffice to compare and sort signatures.
+    return (low >> np.uint64(32)).astype("<u4").view(np.uint8).reshape(SIGNATURE, 4).T.tobytes()
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
@@ -90,7 +91,7 @@ def _neighbour_pairs(batches: Iterator[pa.RecordBatch], least: float) -> Iterato
         if not batch.num_rows:
             continue
         now = (np.asarray(batch.column(0)), np.asarray(batch.column(1)), np.asarray(batch.column(2)),
-               np.frombuffer(b"".join(batch.column(3).to_pylist()), "<u4").reshape(-1, SIGNATURE))
+               np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, SIGNATURE))
         new = len(now[0])
         region, node, n, sig = now if kept is None else (np.concatenate(x) for x in zip(kept, now))
         found = []
@@ -110,25 +111,27 @@ def _neighbour_pairs(batches: Iterator[pa.RecordBatch], least: float) -> Iterato
 
 def candidates(classes: DataFrame, threshold: float) -> DataFrame:
     """``(a, b, alike)`` pairs of ``classes(node, n_shingles, signature)`` worth confirming, a > b."""
-    width = 4 * DEPTH
     branch = F.posexplode(F.array(*[
-        F.xxhash64(F.lit(t), F.substring("signature", 1 + width * t, width)) for t in range(TREES)]))
+        F.xxhash64(F.lit(t), *[F.substring("signature", 1 + SIGNATURE * byte + DEPTH * t, DEPTH) for byte in range(4)])
+        for t in range(TREES)]))
     spread = classes.select("node", branch.alias("tree", "region"))
     regions = (spread.groupBy("region")
                .agg(F.count("*").alias("members"), F.min("node").alias("first"), F.max("node").alias("last"),
                     F.expr("min(node ^ region) ^ region").alias("other"))
                .where("first <> last"))
-    members = (classes.select("node", "n_shingles", "signature", branch.alias("tree", "region"))
-               .join(regions, "region"))
-    # The order of a tree starts at its own signature values and wraps around.
-    label = F.concat(F.expr(f"substring(signature, 1 + {width} * tree)"), F.col("signature"))
     deeper = F.when(F.col("members") > REGION, F.least(
         F.lit(16), F.ceil(2 * F.log2(F.col("members") / REGION)))).otherwise(0).cast("int")
-    members = members.withColumn("label", label).withColumn("deeper", deeper)
-    sorted_members = (members.select(
-        F.xxhash64("region", F.expr(f"substring(label, 1 + {width}, 4 * deeper)")).alias("region"),
-        "node", "n_shingles", "signature", "label")
-        .repartition("region").sortWithinPartitions("region", "label", "node"))
+    members = spread.join(regions, "region").withColumn("deeper", deeper)
+    # Only members of shared regions carry a signature, one byte for each value.
+    short = classes.select("node", "n_shingles", F.substring("signature", 1, SIGNATURE).alias("signature"))
+    # The order of a tree starts behind the values that its regions share and wraps around.
+    label = F.concat(F.expr(f"substring(signature, 1 + {DEPTH} * (tree + 1))"), F.col("signature"))
+    sorted_members = (members.select("node", "tree", "region", "deeper").join(short, "node")
+                      .withColumn("label", label)
+                      .select(F.xxhash64("region", F.expr("substring(label, 1, deeper)")).alias("region"),
+                              "node", "n_shingles", "signature", "tree")
+                      .repartition("region").withColumn("label", label)
+                      .sortWithinPartitions("region", "label", "node"))
     near = sorted_members.select("region", "node", "n_shingles", "signature").mapInArrow(
         lambda batches: _neighbour_pairs(batches, threshold), "a long, b long, alike double")
     cut = members.where("deeper > 0")

@@ -31,7 +31,7 @@ def repeats(data: np.ndarray) -> np.ndarray:
     flags = np.zeros(len(data), np.float32)
     if n <= 0:
         return flags
-    view = lambda at: np.ndarray(n, "<u8", data, at, (1,))
+    view = lambda at: np.ndarray(n, "<u8", data, at, (1,))
     grams = view(0) * np.uint64(0x9E3779B97F4A7C15) ^ view(GRAM - 8) * np.uint64(0xC2B2AE3D27D4EB4F)
     bits = max(10, int(2 * n).bit_length())
     slot = ((grams * np.uint64(0xFF51AFD7ED558CCD)) >> np.uint64(64 - bits)).astype(np.int64)
@@ -50,7 +50,7 @@ def chunks(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     size = (count - 1) * STEP + CHUNK
     whole, flags = np.zeros(size, np.uint8), np.zeros(size, np.float32)
     whole[:len(data)], flags[:len(data)] = data, repeats(data)
-    cut = lambda x: np.lib.stride_tricks.sliding_window_view(x, CHUNK)[::STEP]
+    cut = lambda x: np.lib.stride_tricks.sliding_window_view(x, CHUNK)[::STEP]
     return cut(whole), cut(flags)
 
 
@@ -92,7 +92,7 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 700, batch: int = 3
     Without texts the network knows nothing and gives every text one half.
     """
     rng = np.random.default_rng(seed)
-    normal = lambda scale, *shape: rng.normal(0, scale, shape).astype(np.float32)
+    normal = lambda scale, *shape: rng.normal(0, scale, shape).astype(np.float32)
     base = np.clip(np.mean(labels) if len(labels) else 0.5, 0.02, 0.98)
     net = {"bytes": normal(0.5, 256, CHANNELS - 1), "filters": normal(0.2, 2, BLOCK * CHANNELS, FILTERS),
            "bias": np.zeros(FILTERS, np.float32), "hidden": normal(0.2, 2 * FILTERS, 16),
