@@ -8,6 +8,9 @@ the entries of the visited cells are ranked by their exact inner product.
 Cells are gathered into blocks of bounded size; a cell with very many entries is
 spread over several.  Queries meet the entries block by block, and only each
 block's best are merged.
+
+Vectors of different lengths have no inner product, so each length has its own
+centroids, cells and blocks within the same index.
 """
 
 from __future__ import annotations
@@ -50,6 +53,12 @@ def _nearest(half: np.ndarray, found: np.ndarray) -> np.ndarray:
     return np.argmin((found ** 2).sum(1) - 2 * half @ found.T, 1)
 
 
+def _halves(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centroids of both halves of vectors of one length."""
+    middle, k = points.shape[1] // 2, max(1, min(k, len(points) // 16))
+    return centroids(points[:, :middle], k), centroids(points[:, middle:], k)
+
+
 def visited_cells(distances: tuple[np.ndarray, np.ndarray], sizes: np.ndarray, enough: float) -> np.ndarray:
     """Flags of the cells visited by rising summed distance until they hold ``enough`` entries."""
     orders = [np.argsort(d, kind="stable") for d in distances]
@@ -76,46 +85,55 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, is_query: Column
     ``is_query`` picks the queries among ``vectors(vec_id, embedding)`` by
     ``vec_id``.  Centroids are fitted on up to ``sample_rows`` vectors; all are
     indexed.  A query visits cells until they hold ``share`` of all different
-    vectors, and ``least`` of them in any case.
+    vectors of its length, and ``least`` of them in any case.
 
-    Unusable vectors (see ``usable``) neither ask nor answer, nor do those whose
-    length differs from the shortest sampled one.  Ties go to the smaller id.
-    An empty table gives an empty result.
+    Unusable vectors (see ``usable``) neither ask nor answer; all others are
+    compared with those of their own length.  Ties go to the smaller id.  An
+    empty table gives an empty result.
     """
     schema = "query_id long, rank int, vec_id long, score double"
     sound = materialize(spark, usable(vectors), "vectors")
     sample = [r[0] for r in sound.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").collect()]
     if not sample:
         return spark.createDataFrame([], schema)
-    size = min(map(len, sample))
-    points = np.array([v for v in sample if len(v) == size])
-    middle = size // 2
-    k = max(1, min(k, len(points) // 16))
-    books = centroids(points[:, :middle], k), centroids(points[:, middle:], k)
+    of_length: dict[int, list] = {}
+    for vector in sample:
+        of_length.setdefault(len(vector), []).append(vector)
+    books = {size: _halves(np.array(points), k) for size, points in of_length.items()}
+
+    def books_of(size: int) -> tuple[np.ndarray, np.ndarray]:
+        # A length too rare for the sample has a single cell.
+        return books.get(size) or (np.zeros((1, size // 2)), np.zeros((1, size - size // 2)))
 
     @F.pandas_udf("int")
     def cell_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            rows = np.stack(batch) if len(batch) else np.zeros((0, size))
-            yield pd.Series(_nearest(rows[:, :middle], books[0]) * k + _nearest(rows[:, middle:], books[1]))
-
-    index = materialize(spark, sound.where(F.size("vector") == size).withColumn("cell", cell_of("vector")), "index")
-    # One row for each of at most k * k cells.
-    cells = (index.groupBy("cell", F.xxhash64("vector").alias("same")).agg(F.count("*").alias("n"))
-             .groupBy("cell").agg(F.sum("n").alias("n"), F.count("*").alias("different")).orderBy("cell").toPandas())
-    different = np.zeros(k * k, np.int64)
-    different[cells["cell"]] = cells["different"]
-    enough = max(least, share * different.sum())
-    parts = -(-cells["n"] // BLOCK_ROWS)
-    block = (cells["n"].cumsum() // BLOCK_ROWS).to_numpy()
+            cells, sizes = np.zeros(len(batch), np.int32), batch.map(len).to_numpy(int)
+            for size in np.unique(sizes):
+                at, (first, second) = np.flatnonzero(sizes == size), books_of(size)
+                rows = np.stack(batch.iloc[at])
+                cells[at] = _nearest(rows[:, :size // 2], first) * len(second) + _nearest(rows[:, size // 2:], second)
+            yield pd.Series(cells)
+
+    index = materialize(spark, sound.withColumn("size", F.size("vector")).withColumn("cell", cell_of("vector")), "index")
+    # One row for each of at most k * k cells of a length.
+    cells = (index.groupBy("size", "cell", F.xxhash64("vector").alias("same")).agg(F.count("*").alias("n"))
+             .groupBy("size", "cell").agg(F.sum("n").alias("n"), F.count("*").alias("different"))
+             .orderBy("size", "cell").toPandas())
+    cells["parts"] = -(-cells["n"] // BLOCK_ROWS)
+    cells["block"] = cells.groupby("size")["n"].cumsum() // BLOCK_ROWS
+    cells["block"] = cells.groupby(["size", "block"]).ngroup()
     layout = F.broadcast(spark.createDataFrame(
-        [(int(c), int(b), int(p)) for c, b, p in zip(cells["cell"], block, parts)], "cell int, block int, parts int"))
-    cells_of = {int(b): cells["cell"].to_numpy()[block == b] for b in np.unique(block)}
-    parts_of = {int(b): int(parts[block == b].max()) for b in np.unique(block)}
+        cells[["size", "cell", "block", "parts"]].astype(int).values.tolist(), "size int, cell int, block int, parts int"))
+    different, blocks = {}, {}
+    for size, own in cells.groupby("size"):
+        different[size] = np.zeros(len(books_of(size)[0]) ** 2, np.int64)
+        different[size][own["cell"]] = own["different"]
+        blocks[size] = [(int(b), c["cell"].to_numpy(), int(c["parts"].max())) for b, c in own.groupby("block")]
 
     asking = index.where(is_query)
     groups = max(1, -(-asking.count() // QUERY_ROWS))
-    entries = (index.join(layout, "cell")
+    entries = (index.join(layout, ["size", "cell"])
                .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
                .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
 
@@ -123,11 +141,12 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, is_query: Column
     def route(queries: pd.Series) -> pd.Series:
         routes = []
         for q in queries:
-            halves = q[:middle], q[middle:]
-            visited = visited_cells(tuple((b ** 2).sum(1) / 2 - b @ h for b, h in zip(books, halves)), different, enough)
+            size, halves = len(q), (q[:len(q) // 2], q[len(q) // 2:])
+            visited = visited_cells(tuple((b ** 2).sum(1) / 2 - b @ h for b, h in zip(books_of(size), halves)),
+                                    different[size], max(least, share * different[size].sum()))
             flags = np.packbits(visited).tobytes()
-            routes.append([{"block": b, "part": p, "cells": flags} for b, own in cells_of.items()
-                           if visited[own].any() for p in range(parts_of[b])])
+            routes.append([{"block": b, "part": p, "cells": flags} for b, own, parts in blocks[size]
+                           if visited[own].any() for p in range(parts)])
         return pd.Series(routes)
 
     routed = (asking.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"),

@@ -79,3 +79,16 @@ def test_vector_search_recall_and_ties(spark):
         hits.append(len({r.vec_id for r in mine} & set(np.lexsort((np.arange(1500), -score))[:20])) / 20)
     assert np.mean(hits) >= 0.9 and len(found) == 75 * 20
     assert vector_search.nearest_neighbours(spark, table.limit(0), F.lit(True)).count() == 0
+
+
+def test_vectors_meet_their_own_length(spark):
+    rng = np.random.default_rng(8)
+    points = {i: rng.normal(size=1 if i == 7 else 3 if i % 50 == 0 else 16) for i in range(600)}
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in points.items()], "vec_id long, embedding array<double>")
+    for sample_rows in (20_000, 5):
+        found = vector_search.nearest_neighbours(
+            spark, table, F.col("vec_id") % 25 == 0, top=5, least=600, sample_rows=sample_rows).collect()
+        for q in range(0, 600, 25):
+            others = [i for i in points if i != q and len(points[i]) == len(points[q])]
+            best = sorted(others, key=lambda i: -points[i] @ points[q])[:5]
+            assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == best
