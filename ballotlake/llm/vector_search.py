@@ -79,7 +79,7 @@ def visited_cells(distances: tuple[np.ndarray, np.ndarray], sizes: np.ndarray, e
 
 
 def nearest_neighbours(spark: SparkSession, vectors: DataFrame, is_query: Column, top: int = 20, k: int = 32,
-                       share: float = 0.6, least: int = 5000, sample_rows: int = 20_000) -> DataFrame:
+                       share: float = 0.6, least: int = 200, sample_rows: int = 20_000) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``top`` other vectors by inner product.
 
     ``is_query`` picks the queries among ``vectors(vec_id, embedding)`` by

@@ -92,3 +92,12 @@ def test_vectors_meet_their_own_length(spark):
             others = [i for i in points if i != q and len(points[i]) == len(points[q])]
             best = sorted(others, key=lambda i: -points[i] @ points[q])[:5]
             assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == best
+
+
+def test_small_tables_are_searched_like_large_ones(spark):
+    points = np.random.default_rng(4).normal(size=(1200, 16))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    usual, by_share, full = (
+        set(map(tuple, vector_search.nearest_neighbours(spark, table, F.col("vec_id") % 20 == 0, **least).collect()))
+        for least in ({}, {"least": 0}, {"least": 1200}))
+    assert usual == by_share != full
