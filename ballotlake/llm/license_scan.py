@@ -5,6 +5,10 @@ such a place are aligned with the template: words that occur once in both are
 anchors, the longest run of anchors in the same order is kept, and the gaps
 between them are aligned in the same way.  The share of the template's words
 that find a partner is its coverage.
+
+Neighbouring licenses differ in a word or a number only.  So the words that name
+a license, in braces in its template, must all find a partner, with no other
+word among or right before them.
 """
 
 from __future__ import annotations
@@ -18,31 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Notices by SPDX identifier, as their publishers word them.
-NOTICES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0"],
-    "MIT": [
-        "Released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction"],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0"],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met"],
-}
+from ballotlake.llm.license_templates import notices
+
+#: Templates by SPDX identifier.
+NOTICES = notices()
 WORD = re.compile(r"\w+(?:\.\d+)*")
-SEEDS = 3       # longest words of a template that may show a notice
+VERSION = re.compile(r"v?(\d+(?:\.\d+)*?)(?:\.0)*")
+SEEDS = 3       # words of a template that may show a notice
 COVERAGE = 0.8
+#: Words that may stand among or before those that name a license.
+PLAIN = frozenset("a an the of and or v version under to by with via in is terms conditions either".split())
+#: Words that make another license of the one named before them.
+QUALIFIERS = frozenset("nc nd sa clear style like".split())
 FOUND = "doc_id long, license string, start long, length long, coverage double, notice string"
 
 
@@ -89,37 +80,81 @@ def _in_order(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
+def plain_word(word: str) -> str:
+    """``word`` in lower case and one spelling: v2.0 is 2."""
+    word = word.lower()
+    version = VERSION.fullmatch(word) if word[-1].isdigit() else None
+    return version[1] if version else "license" if word == "licence" else word
+
+
+class Template:
+    """The words of a notice, and the places of those that name the license."""
+
+    def __init__(self, name: str, text: str):
+        self.name, self.words, self.names = name, [], []
+        for n, part in enumerate(re.split("[{}]", text)):
+            start = len(self.words)
+            self.words += map(plain_word, WORD.findall(part))
+            if n % 2:
+                self.names.append([j for j in range(start, len(self.words)) if self.words[j] not in PLAIN])
+        self.distinct = frozenset(self.words)
+        self.needed = frozenset(self.words[j] for places in self.names for j in places)
+
+    def named_in(self, words: list[str], pairs: list[tuple[int, int]]) -> bool:
+        """Whether the aligned ``words`` name this license and no neighbour of it."""
+        partner = {j: i for i, j in pairs}
+        for places in self.names:
+            own = [partner.get(j, -1) for j in places]
+            if -1 in own or sum(w not in PLAIN for w in words[own[0]:own[-1] + 1]) != len(own):
+                return False
+            before, after = words[max(0, own[0] - 1)], words[own[-1] + 1:own[-1] + 2]
+            if places[0] and own[0] and before not in PLAIN and before not in self.distinct:
+                return False
+            if not QUALIFIERS.isdisjoint(after):
+                return False
+        return True
+
+
 class Scanner:
     """Finds the notices of ``templates`` in whole texts."""
 
     def __init__(self, templates: Mapping[str, list[str]], coverage: float):
         self.coverage = coverage
-        self.templates = [(name, WORD.findall(t.lower())) for name, texts in templates.items() for t in texts]
+        self.templates = [Template(name, t) for name, texts in templates.items() for t in texts]
+        uses = Counter(w for t in self.templates for w in t.distinct)
         self.by_seed: dict[str, list[tuple[int, int]]] = {}
-        for n, (_, words) in enumerate(self.templates):
-            for seed in sorted(set(words), key=lambda w: (-len(w), w))[:SEEDS]:
-                self.by_seed.setdefault(seed, []).append((n, words.index(seed)))
-        self.any_seed = re.compile("|".join(map(re.escape, sorted(self.by_seed, key=len, reverse=True))), re.I)
+        for n, template in enumerate(self.templates):
+            # A needed word is always there, so the rarest one will do.
+            seeds = ([min(template.needed, key=lambda w: (w[0].isdigit(), uses[w], w))] if template.needed else
+                     sorted(template.distinct, key=lambda w: (template.words.count(w), -len(w), w))[:SEEDS])
+            for seed in seeds:
+                self.by_seed.setdefault(seed, []).extend(
+                    (n, j) for j, w in enumerate(template.words) if w == seed and (
+                        not template.needed or any(j in places for places in template.names)))
 
     def scan(self, text: str) -> list[tuple[str, int, int, float]]:
         """``(license, first character, length, coverage)`` of each notice; the best of overlapping ones."""
-        if not self.by_seed or not self.any_seed.search(text):
+        if self.by_seed.keys().isdisjoint(map(plain_word, set(WORD.findall(text)))):
             return []
         places = list(WORD.finditer(text))
-        words = [p[0].lower() for p in places]
+        words = [plain_word(p[0]) for p in places]
         hits, tried = [], set()
         for at, word in enumerate(words):
             for n, offset in self.by_seed.get(word, ()):
-                name, template = self.templates[n]
+                template = self.templates[n]
                 if (n, at - offset) in tried:
                     continue
                 tried.add((n, at - offset))
-                slack = len(template) // 5
-                low = max(0, at - offset - slack)
-                pairs = align(words[low:at - offset + len(template) + slack], template)
-                if len(pairs) >= self.coverage * len(template):
+                size = len(template.words)
+                low = max(0, at - offset - size // 5)
+                window = words[low:at - offset + size + size // 5]
+                there = set(window)
+                if not template.needed <= there or len(template.distinct - there) > size - self.coverage * size:
+                    continue
+                pairs = align(window, template.words)
+                if len(pairs) >= self.coverage * size and template.named_in(window, pairs):
                     first, last = low + pairs[0][0], low + pairs[-1][0]
-                    hits.append((len(pairs), len(pairs) / len(template), first, last, name))
+                    hits.append((2 * len(pairs) - size, len(pairs) / size, first, last, template.name))
         chosen: list[tuple] = []
         for hit in sorted(hits, key=lambda h: (-h[0], -h[1], h[2], h[4])):
             if all(hit[3] < other[2] or hit[2] > other[3] for other in chosen):
@@ -133,7 +168,7 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = NOTICES,
     """``(doc_id, license, start, length, coverage, notice)``, one row per notice found.
 
     ``start`` and ``length`` count characters of the text.  Of overlapping
-    notices the one with most aligned words is named.  Null and empty texts hold
+    notices the one with most aligned words, less its missing ones, is named.  Null and empty texts hold
     none, repeated rows are reported each, and a null ``doc_id`` stays null.
     Other columns are ignored.
     """

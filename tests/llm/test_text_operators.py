@@ -193,6 +193,21 @@ def test_license_scan_finds_whole_and_altered_notices(spark):
     assert all(texts[r.doc_id][r.start:r.start + r.length] == r.notice for r in rows)
 
 
+def test_neighbouring_licenses_keep_their_names():
+    scanner = license_scan.Scanner(license_scan.NOTICES, license_scan.COVERAGE)
+    names = {
+        "Released under the BSD License": ["LicenseRef-BSD"], "Released under the Foo License": [],
+        "This work is licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+        "This work is licensed under the GNU General Public License, version 3": ["GPL-3.0"],
+        "Licensed under the GNU Lesser General Public License v2.1": ["LGPL-2.1"],
+        "Licensed under CC BY-SA 4.0": ["CC-BY-SA-4.0"], "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+        "Licensed under CC BY-NC 4.0": ["CC-BY-NC-4.0"], "Licensed under CC BY 3.0.": ["CC-BY-3.0"],
+        "Released under the Changed MIT License": [], "SPDX-License-Identifier: MPL-2.0": ["MPL-2.0"]}
+    assert {text: [hit[0] for hit in scanner.scan(f"Some words. {text} and more.")] for text in names} == names
+    notice = "Licensed under the Apache License, Version 2.0"
+    assert scanner.scan(f"The end of the story. {notice}") == [("Apache-2.0", 22, len(notice), 1.0)]
+
+
 def test_alignment_keeps_common_order():
     assert license_scan.align("a x b c d".split(), "a b y c d".split()) == [(0, 0), (2, 1), (3, 3), (4, 4)]
     assert license_scan.align("one two".split(), "two one".split()) in ([(0, 1)], [(1, 0)])
