@@ -1,4 +1,4 @@
-"""Wordings of common licenses by SPDX identifier: short notices.
+"""Wordings of common licenses by SPDX identifier: short notices and whole texts.
 
 Words in braces name the license; see ``license_scan``.  A wording that leaves
 the variant of a license open has a ``LicenseRef-`` name.
@@ -6,6 +6,8 @@ the variant of a license open has a ``LicenseRef-`` name.
 
 from __future__ import annotations
 
+from importlib import resources
+
 OPENINGS = ["Released under the", "Licensed under the", "Licensed under", "Distributed under the",
             "Licensed under the terms of the", "This work is licensed under the"]
 
@@ -50,8 +52,24 @@ GNU_NOTICE = ("This program is free software: you can redistribute it and/or mod
               "later version.")
 
 
+def _whole_texts() -> dict[str, str]:
+    folder = resources.files("ballotlake.llm") / "license_texts"
+    texts = {f.name.removesuffix(".txt"): f.read_text() for f in folder.iterdir() if f.name.endswith(".txt")}
+    # Licenses that are another one with a passage more or less.
+    mit, bsd, gpl = texts["MIT"], texts["BSD-3-Clause"], texts["GPL-3.0"]
+    texts["MIT-0"] = mit[:mit.index(", subject to")] + "." + mit[mit.index("THE SOFTWARE IS") - 1:]
+    texts["JSON"] = mit.replace("THE SOFTWARE IS", "{The Software shall be used for Good, not Evil}. THE SOFTWARE IS", 1)
+    texts["BSD-4-Clause"] = bsd.replace("3. Neither", (
+        "3. {All advertising materials} mentioning features or use of this software must display the following "
+        "acknowledgement: This product includes software developed by the organization. 4. Neither"))
+    texts["BSD-3-Clause"] = bsd.replace("endorse or promote", "{endorse or promote}")
+    texts["AGPL-3.0"] = "{GNU AFFERO GENERAL PUBLIC LICENSE Version 3}" + gpl[gpl.index("TERMS AND CONDITIONS"):]
+    texts["GPL-3.0"] = "{GNU GENERAL PUBLIC LICENSE Version 3}" + gpl[gpl.index("Version 3") + 9:]
+    return texts
+
+
 def notices() -> dict[str, list[str]]:
-    """Every wording by license."""
+    """Every wording by license, a short notice first and the whole text after it."""
     names = {k: list(v) for k, v in NAMES.items()}
     parts = {k: list(v) for k, v in PARTS.items()}
     for short, (name, versions) in GNU.items():
@@ -64,12 +82,12 @@ def notices() -> dict[str, list[str]]:
         words = "-".join(CREATIVE_COMMONS[k] for k in kind.split("-"))
         for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
             names[f"CC-{kind}-{version}"] = [f"CC {kind} {version}", f"Creative Commons {words} {version}"]
-    found = {}
-    for key in dict.fromkeys(names):
+    found, whole = {}, _whole_texts()
+    for key in dict.fromkeys([*names, *whole]):
         called = names.get(key, [])
         if not key.startswith("LicenseRef-"):
             called = [*called, key]
             parts.setdefault(key, []).append(f"{{SPDX-License-Identifier: {key}}}")
         short = [f"{opening} {{{name}}}" for name in called for opening in OPENINGS]
-        found[key] = [*short[:1], *short[1:], *parts.get(key, [])]
+        found[key] = [*short[:1], *([whole[key]] if key in whole else []), *short[1:], *parts.get(key, [])]
     return found

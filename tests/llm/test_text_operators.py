@@ -208,6 +208,15 @@ def test_neighbouring_licenses_keep_their_names():
     assert scanner.scan(f"The end of the story. {notice}") == [("Apache-2.0", 22, len(notice), 1.0)]
 
 
+def test_whole_license_texts_are_told_apart():
+    scanner = license_scan.Scanner(license_scan.NOTICES, license_scan.COVERAGE)
+    whole = {name: max(texts, key=len) for name, texts in license_scan.NOTICES.items() if len(max(texts, key=len)) > 500}
+    assert {"GPL-2.0", "LGPL-2.1", "AGPL-3.0", "MPL-2.0", "BSD-2-Clause", "ISC", "Unlicense"} <= set(whole)
+    for name, text in whole.items():
+        hit = max(scanner.scan(f"Some words. {text} And more."), key=lambda h: h[2])
+        assert (hit[0], hit[3]) == (name, 1.0)
+
+
 def test_alignment_keeps_common_order():
     assert license_scan.align("a x b c d".split(), "a b y c d".split()) == [(0, 0), (2, 1), (3, 3), (4, 4)]
     assert license_scan.align("one two".split(), "two one".split()) in ([(0, 1)], [(1, 0)])
