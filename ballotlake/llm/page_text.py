@@ -22,7 +22,6 @@ from ballotlake.llm.html_text import Page, read_page, subtree_hashes, text_hash
 from ballotlake.plans.storage import materialize
 
 LEAST_PAGES = 5       # different pages a template occurs on at least
-LEAST_SHARE = 0.01    # of the host's pages; so a host has at most 100 templates per container of a page
 
 #: Containers without a meaning of their own; lists and tables that recur may belong to the articles.
 REMOVABLE = frozenset(["div", "section", "center", "details"])
@@ -60,20 +59,27 @@ def _main(page: Page) -> list[bool]:
     return out
 
 
-def main_blocks(page: Page, templates: set[int]) -> list[str]:
-    """Text blocks of the article in page order."""
+def main_blocks(page: Page) -> list[tuple[int, str]]:
+    """Node and text of the article's blocks in page order."""
     inside = _main(page)
     gone = _aside(page, inside)
     if not any(inside[i] and not gone[i] for i, _ in page.blocks):
         inside = [True] * len(page.nodes)
-    if templates:
-        for i, (node, key) in enumerate(zip(page.nodes, subtree_hashes(page))):
-            gone[i] = gone[i] or (node.parent >= 0 and gone[node.parent]) or (node.tag in REMOVABLE and key in templates)
-    return [text for i, text in page.blocks if inside[i] and not gone[i]]
+    return [(i, text) for i, text in page.blocks if inside[i] and not gone[i]]
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """``(host, templates)``: hashes of containers that recur on many pages of ``pages(host, html)``."""
+def containers(page: Page, hashes: list[int], node: int) -> list[int]:
+    """Hashes of the removable containers that hold ``node``, itself included."""
+    found = []
+    while node >= 0:
+        if page.nodes[node].tag in REMOVABLE:
+            found.append(hashes[node])
+        node = page.nodes[node].parent
+    return found
+
+
+def page_templates(spark: SparkSession, pages: DataFrame) -> DataFrame:
+    """``(host, source, templates)``: which containers of each of ``pages(host, source, html)`` recur on its host."""
     @F.pandas_udf("struct<page long, parts array<long>>")
     def parts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for sources in batches:
@@ -81,19 +87,16 @@ def site_templates(pages: DataFrame) -> DataFrame:
             for source in sources:
                 page = read_page(source)
                 hashes = subtree_hashes(page)
-                whole = text_hash("\0".join(main_blocks(page, set())))
+                whole = text_hash("\0".join(text for _, text in main_blocks(page)))
                 rows.append((whole, list({h for n, h in zip(page.nodes, hashes) if n.tag in REMOVABLE})))
             yield pd.DataFrame(rows, columns=["page", "parts"])
 
-    # Part 0 stands for the page itself.
-    seen = (pages.select("host", parts("html").alias("found"))
-            .select("host", "found.page", F.explode(F.concat(F.array(F.lit(0).cast("long")), "found.parts")).alias("part"))
-            .distinct().groupBy("host", "part").agg(F.count("*").alias("pages")))
-    counted = seen.where(F.col("pages") >= LEAST_PAGES)
-    hosts = counted.where("part = 0").select("host", F.col("pages").alias("all_pages"))
-    return (counted.where("part <> 0").join(hosts, "host")
-            .where(F.col("pages") >= LEAST_SHARE * F.col("all_pages"))
-            .groupBy("host").agg(F.collect_set("part").alias("templates")))
+    held = materialize(spark, pages.select("host", "source", parts("html").alias("found")).select(
+        "host", "source", "found.page", F.explode("found.parts").alias("part")), "parts")
+    recurring = materialize(spark, held.select("host", "part", "page").distinct().groupBy("host", "part").agg(
+        F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES).select("host", "part"), "recurring")
+    return held.join(checked_broadcast(recurring), ["host", "part"]).groupBy("host", "source").agg(
+        F.collect_set("part").alias("templates"))
 
 
 def extract_main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -104,14 +107,22 @@ def extract_main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
     are read without templates.  Other columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url"), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
-    hosted = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host.alias("host"))
-    templates = materialize(spark, site_templates(hosted.where("host <> '' AND html IS NOT NULL")), "templates")
-
-    @F.pandas_udf("string")
-    def text(sources: pd.Series, known: pd.Series) -> pd.Series:
-        return pd.Series(["\n\n".join(main_blocks(read_page(s), set() if k is None else set(k)))
-                          for s, k in zip(sources, known)], dtype=object)
-
-    return (hosted.join(checked_broadcast(templates), "host", "left")
-            .select("page_id", "url", text("html", "templates").alias("text"))
+    html = F.col("html").cast("string")
+    hosted = pages.select("page_id", "url", html.alias("html"), host.alias("host"), F.xxhash64(html).alias("source"))
+    templates = materialize(spark, page_templates(spark, hosted.where("host <> '' AND html IS NOT NULL")), "templates")
+
+    @F.pandas_udf("array<struct<text string, parts array<long>>>")
+    def blocks(sources: pd.Series) -> pd.Series:
+        found = []
+        for source in sources:
+            page = read_page(source)
+            hashes = subtree_hashes(page)
+            found.append([{"text": text, "parts": containers(page, hashes, i)} for i, text in main_blocks(page)])
+        return pd.Series(found, dtype=object)
+
+    known = F.coalesce("templates", F.array().cast("array<long>"))
+    own = F.filter("blocks", lambda block: ~F.arrays_overlap(block["parts"], known))
+    return (hosted.select("page_id", "url", "host", "source", blocks("html").alias("blocks"))
+            .join(checked_broadcast(templates), ["host", "source"], "left")
+            .select("page_id", "url", F.array_join(F.transform(own, lambda block: block["text"]), "\n\n").alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))

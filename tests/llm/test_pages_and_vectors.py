@@ -36,6 +36,14 @@ def test_copies_of_a_page_are_no_template(spark):
     assert [r.text for r in out] == ["The same long story"]
 
 
+def test_templates_of_large_sites_go_too(spark):
+    notice = "<div><p>Our offices moved</p></div>"
+    rows = [(i, f"https://a.example/{i}", f"<body><p>Story {i}</p>{notice if i < 5 else ''}</body>", None, None)
+            for i in range(700)]
+    out = page_text.extract_main_text(spark, spark.createDataFrame(rows, PAGES)).collect()
+    assert {r.page_id: r.text for r in out} == {i: f"Story {i}" for i in range(700)}
+
+
 def test_warc_derivatives_refer_to_their_source(spark, scratch):
     block = ("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-A: 1\r\nX-A: 2\r\n\r\n"
              "<title>Caf\xe9</title><p>Un caf\xe9 <a href='/b?x=1&amp;y'>b</a>").encode("latin-1")
