@@ -28,7 +28,6 @@ from ballotlake.functions.joins import checked_broadcast
 from ballotlake.llm.spans import BASE, RunHashes, powers, scramble, text_blocks, word_hashes
 from ballotlake.plans.storage import materialize
 
-LEAST_WORDS = 5        # shorter lines are left alone
 LEAST_EDITED = 10      # words a line needs for matching with an edit
 MARK = np.uint64(0xA5A5F00DCAFE1234)
 HALVES = ["head", "tail", "short_head", "short_tail"]
@@ -70,7 +69,7 @@ def line_keys(docs: DataFrame) -> DataFrame:
             ids = np.asarray(batch.column(0))
             for row, data, offsets in text_blocks(batch.column(1)):
                 lines = Lines(data, offsets)
-                at = np.flatnonzero(lines.count >= LEAST_WORDS)
+                at = np.flatnonzero(lines.count > 0)
                 order = np.lexsort((lines.hash[at], lines.owner[at]))
                 at = at[order]
                 new = np.ones(len(at), bool)
@@ -179,11 +178,11 @@ def edited_lines(spark: SparkSession, docs: DataFrame, lines: DataFrame) -> Data
 def deduplicate_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines, plus ``n_lines`` and ``n_removed``.
 
-    A line of at least ``LEAST_WORDS`` words goes if an earlier line has the same
-    words, or, from ``LEAST_EDITED`` words on, all but one of them.  Earlier
+    A line goes if an earlier line has the same words, or, from ``LEAST_EDITED``
+    words on, all but one of them.  Earlier
     means a smaller ``doc_id``, then a higher place in the text; whether the
     earlier line itself stays does not matter.  ``n_lines`` counts the lines
-    that were long enough to be compared.
+    with words; blank ones stay.
 
     Null texts stay null.  Rows without ``doc_id`` have no place in the order
     and stay as they are.  Rows that share a ``doc_id`` count as one document,
@@ -211,18 +210,18 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
             ends = np.append(lines.bounds[1:], len(data))
             for i in range(len(offsets) - 1):
                 low, high = np.searchsorted(lines.owner, [i, i + 1])
-                hashes, long_enough = lines.hash[low:high], lines.count[low:high] >= LEAST_WORDS
+                hashes, worded = lines.hash[low:high], lines.count[low:high] > 0
                 text, drop = texts[row + i].as_py(), np.zeros(high - low, bool)
                 if known[row + i].as_py():
                     drop[:] = True
                     drop[np.unique(hashes, return_index=True)[1]] = False
                     if gone[row + i].is_valid:
                         drop |= np.isin(hashes, np.asarray(gone[row + i].values))
-                    drop &= long_enough
+                    drop &= worded
                 if drop.any():
                     kept = b"".join(data[lines.bounds[at]:ends[at]].tobytes() for at in low + np.flatnonzero(~drop))
                     text = kept.decode().removesuffix("\n") if kept.strip() else ""
-                rows.append({"text": text, "n_lines": int(long_enough.sum()), "n_removed": int(drop.sum())})
+                rows.append({"text": text, "n_lines": int(worded.sum()), "n_removed": int(drop.sum())})
             blocks.append(pa.array(rows, shape))
         return pa.concat_arrays(blocks)
 

@@ -72,11 +72,11 @@ def test_line_dedup_equals_comparison_of_all_lines(spark):
         left = []
         for part in (text or "").split("\n"):
             words = part.split()
-            again = len(words) >= 5 and any(
+            again = bool(words) and any(
                 words == w or len(words) >= 10 and len(w) >= 10 and one_word_apart(words, w) for w in seen)
             gone[i] += again
             left += [] if again else [part]
-            if len(words) >= 5:
+            if words:
                 seen.append(words)
         kept[i] = "\n".join(left) if "".join(left).strip() else ""
     rows = line_dedup.deduplicate_lines(spark, documents(spark, texts)).collect()
