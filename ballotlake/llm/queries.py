@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlake.llm import (
-    license_scan, line_dedup, mixing, near_duplicates, packing, page_text, quality_model, quality_rules, vector_search)
+    collocations, filter_audit, license_scan, line_dedup, mixing, near_duplicates, packing, page_text, quality_model,
+    quality_rules, vector_search)
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -71,3 +72,13 @@ def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every license notice in the documents, with its place and coverage."""
     return license_scan.scan_licenses(table(spark, base_dir, "documents"))
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The best phrases of two and three words in each language of the documents."""
+    return collocations.collocations(spark, table(spark, base_dir, "documents"))
+
+
+def filter_removals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five text filters removes from the documents, in every order of the filters."""
+    return filter_audit.audit_documents(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"))
