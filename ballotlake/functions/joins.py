@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 # Row bound under which a dimension is shipped to every task.
 DEFAULT_BROADCAST_ROWS = 200_000
-# Plan-time size estimate under which no count is needed.
-ESTIMATE_BYTES = 8 * 1024 * 1024
+# Plan-time size estimate under which no count is needed.  It comes from compressed
+# files, so rows in memory may take some tens of times as much.
+ESTIMATE_BYTES = 1024 * 1024
 
 
 def estimated_size_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (an upper bound from file sizes)."""
+    """The optimizer's size estimate of ``df``, from the sizes of compressed files."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 

@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ballotlake.operators import completion, extract, pages, quality, reports, turnout
+from ballotlake.operators import (
+    clean_votes, completion, extract, pages, quality, reports, revisions, seats, transitions, turnout)
 from ballotlake.operators.html_parse import parse_pages
 from ballotlake.operators.municipal import (
-    linked_page_facts, municipality_party_rows, municipality_rejects, municipality_turnout_rows)
+    linked_fetch_facts, linked_page_facts, municipality_party_rows, municipality_rejects, municipality_turnout_rows)
+from ballotlake.operators.page_reading import newest_fetches, page_facts
 from ballotlake.plans import municipalities as muni_plan
+from ballotlake.plans import publish
 from ballotlake.plans import regions as region_plan
 from ballotlake.plans.storage import materialize, output_dir, subdir
 from ballotlake.sources.csv import read_csv, write_csv
@@ -109,9 +112,10 @@ def page_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_heading(spark: SparkSession, base_dir: str, tag: str = "h3", label: str = "Kraj: ") -> DataFrame:
     """First heading of each URL's latest usable fetch, label removed."""
-    latest = pages.latest_pages(Tables(spark, base_dir).result_pages, pages.parse_parallelism(spark))
-    usable = latest.where((F.col("status") == 200) & F.col("html").isNotNull()).select("url", "html")
-    return extract.page_heading(parse_pages(usable, heading_tags=(tag,)), tag, label)
+    stored = Tables(spark, base_dir).result_pages
+    headings = page_facts(stored, newest_fetches(stored), lambda parsed: extract.page_heading(parsed, tag, label),
+                          heading_tags=(tag,))
+    return headings.where(F.col("status") == 200).select("url", "heading")
 
 
 def region_turnout(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -276,8 +280,45 @@ def reconcile_pages_with_results(spark: SparkSession, base_dir: str) -> DataFram
             .select(*keys, "page_votes", "db_votes"))
 
 
+def vote_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Party votes that changed between one fetch of a municipality page and the next."""
+    t = Tables(spark, base_dir)
+    yearly = _yearly(t)
+    facts = materialize(spark, linked_fetch_facts(yearly, t.result_pages), "fetch_facts")
+    return revisions.vote_revisions(yearly, facts)
+
+
+def page_vote_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Municipality pages whose party votes don't add up to their valid votes."""
+    t = Tables(spark, base_dir)
+    yearly = _yearly(t)
+    return revisions.page_vote_mismatches(yearly, _page_facts(spark, t, yearly, reuse=False))
+
+
 # ---------------------------------------------------------------- reports
 
+def publish_clean_votes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every countable vote row once and the others with a reason; returns the clean rows."""
+    t = Tables(spark, base_dir)
+    return publish.publish_clean_votes(spark, t.results, t.summaries, t.regions, t.parties, out_dir).clean
+
+
+def seat_allocation(spark: SparkSession, base_dir: str, total: int = seats.SEATS,
+                    threshold: int = seats.THRESHOLD) -> DataFrame:
+    """Parliamentary seats per region and party for every election year."""
+    t = Tables(spark, base_dir)
+    places = materialize(spark, clean_votes.municipality_places(t.summaries, t.regions), "municipality_places")
+    votes = clean_votes.clean_votes_by_party(t.results, places, t.parties)
+    by_region = votes.groupBy("year", "region_id", "party_id", "party_name").agg(F.sum("votes").alias("votes"))
+    return seats.seat_allocation(materialize(spark, by_region, "region_party_votes"), total, threshold)
+
+
+def voter_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated shares of each party's voters that chose each party at the next election."""
+    t = Tables(spark, base_dir)
+    return transitions.voter_transitions(spark, reports.votes_by_municipality_party(t.results, t.parties), t.election_years)
+
+
 def votes_by_municipality_party(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return reports.votes_by_municipality_party(t.results, t.parties)

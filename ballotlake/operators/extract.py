@@ -77,8 +77,9 @@ def _strip_nbsp(c: Column) -> Column:
 # ---------------------------------------------------------------- headings
 
 def page_heading(parsed: DataFrame, tag: str = HEADING_TAG, label: str = REGION_LABEL) -> DataFrame:
-    """``(url, heading)``: first heading text, stripped, label removed; null if absent."""
-    return parsed.select("url", region_name(tag, label).alias("heading"))
+    """``(url, status, fetched_at, heading)`` of pages with a body: first heading text, stripped, label removed."""
+    return (parsed.where(F.col("tables").isNotNull())
+            .select("url", "status", "fetched_at", region_name(tag, label).alias("heading")))
 
 
 # ---------------------------------------------------------------- region pages

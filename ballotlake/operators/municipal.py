@@ -1,8 +1,8 @@
 """Municipality pages: pairing yearly links with parsed pages.
 
-Each distinct yearly-link URL's latest fetch is parsed exactly once; the
-extracted rows are keyed by URL and joined back to the link rows, so a
-repeated link row repeats its rows without parsing the page again.
+Each distinct yearly-link URL's latest fetch is parsed once; the extracted rows
+are keyed by URL and joined back to the link rows, so a repeated link row repeats
+its rows without parsing the page again.
 """
 
 from __future__ import annotations
@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotlake.operators import extract
-from ballotlake.operators.html_parse import parse_pages
-from ballotlake.operators.pages import latest_pages, parse_parallelism
+from ballotlake.operators.page_reading import newest_fetches, page_facts
 from ballotlake.schemas import GEO_COLUMNS, TURNOUT_COLUMNS
 
 
@@ -21,29 +20,15 @@ def linked_urls(yearly_links: DataFrame) -> DataFrame:
     return yearly_links.select("url").distinct()
 
 
-def latest_linked_pages(yearly_links: DataFrame, pages: DataFrame,
-                        num_partitions: int | None = None) -> DataFrame:
-    """Latest fetch of every linked URL (pages of other URLs are pruned first).
-
-    With ``num_partitions`` the pages are hash-partitioned by URL once; the
-    semi join and the per-URL window both reuse that partitioning.
-    """
-    if num_partitions:
-        pages = pages.repartition(num_partitions, "url")
-    linked = pages.join(linked_urls(yearly_links), "url", "left_semi")
-    return latest_pages(linked)
-
-
-def parse_linked_pages(yearly_links: DataFrame, pages: DataFrame) -> DataFrame:
-    """Parsed latest fetches of the linked URLs: ``url``, ``status``, parsed columns."""
-    parallelism = parse_parallelism(pages.sparkSession)
-    latest = latest_linked_pages(yearly_links, pages, parallelism).select("url", "status", "html")
-    return parse_pages(latest)
-
-
 def linked_page_facts(yearly_links: DataFrame, pages: DataFrame, scope: str = "results") -> DataFrame:
     """Compact facts (turnout, party rows) of every linked URL's latest page."""
-    return extract.municipality_page_facts(parse_linked_pages(yearly_links, pages), scope)
+    return page_facts(pages, newest_fetches(pages, linked_urls(yearly_links)),
+                      lambda parsed: extract.municipality_page_facts(parsed, scope))
+
+
+def linked_fetch_facts(yearly_links: DataFrame, pages: DataFrame) -> DataFrame:
+    """Compact facts of every stored fetch of the linked URLs, copies counted once."""
+    return page_facts(pages, linked_urls(yearly_links), extract.municipality_page_facts)
 
 
 def municipality_turnout_rows(yearly_links: DataFrame, facts: DataFrame) -> DataFrame:

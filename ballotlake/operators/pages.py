@@ -37,18 +37,14 @@ def parse_parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle)
 
 
-def latest_pages(pages: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def latest_pages(pages: DataFrame) -> DataFrame:
     """One row per distinct URL: its fetch with the greatest ``fetched_at``.
 
     Rows equal in ``url`` and ``fetched_at`` are copies, so the pick is
     unique in content.  The filter on ``row_number() = 1`` lets Spark insert a
-    partial top-1 per URL before the shuffle.  ``num_partitions`` fixes the
-    number of URL partitions (for a Python stage that follows); the window
-    reuses that partitioning, so it adds no shuffle.
+    partial top-1 per URL before the shuffle.
     """
     w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc())
-    if num_partitions:
-        pages = pages.repartition(num_partitions, "url")
     return (pages.select(*PAGE_COLUMNS)
             .withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1)
@@ -119,8 +115,8 @@ def link_pages(yearly_links: DataFrame, pages: DataFrame) -> DataFrame:
     ``has_page`` false.  The page side is reduced to the URLs that are
     linked before it is joined.
     """
-    linked = pages.join(yearly_links.select("url").distinct(), "url", "left_semi")
-    latest = latest_pages(linked)
+    urls = checked_broadcast(yearly_links.select("url").distinct())
+    latest = latest_pages(pages.join(urls, "url", "left_semi"))
     joined = yearly_links.join(latest, "url", "left")
     return joined.withColumn("has_page", F.col("fetched_at").isNotNull())
 

@@ -17,10 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ballotlake.operators import extract
-from ballotlake.operators.html_parse import parse_pages
-from ballotlake.operators.municipal import linked_urls
-from ballotlake.operators.pages import latest_pages
+from ballotlake.operators.municipal import linked_page_facts
 from ballotlake.schemas import GEO_COLUMNS, RESULT_PAGES
 from ballotlake.streaming.snapshots import read_all, write_batch
 
@@ -38,9 +35,7 @@ FETCH_LOG = T.StructType([
 
 def extract_fetches(batch: DataFrame, yearly_links: DataFrame) -> DataFrame:
     """Fetch-log rows of one batch of pages: newest fetch per linked URL."""
-    linked = batch.join(linked_urls(yearly_links), "url", "left_semi")
-    newest = latest_pages(linked).select("url", "status", "fetched_at", "html")
-    facts = extract.municipality_page_facts(parse_pages(newest))
+    facts = linked_page_facts(yearly_links, batch)
     return facts.select("url", "fetched_at", F.col("party_rows").alias("rows"))
 
 
