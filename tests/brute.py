@@ -174,19 +174,21 @@ def _inside(node, ancestor):
     return False
 
 
+def page_party_rows(root, scope="results"):
+    turnout = [t for t in find_all(root, "table") if t.attrs.get("id") == "ps311_t1"]
+    rows = []
+    for tr in find_all(root, "tr"):
+        if scope == "results" and turnout and _inside(tr, turnout[0]):
+            continue
+        tds = find_all(tr, "td")
+        if len(tds) >= 4:
+            votes, pct = text(tds[2]).strip(), text(tds[3]).strip()
+            rows.append((text(tds[1]).strip(), votes or "0", pct or "0"))
+    return rows
+
+
 def municipality_party_rows(links, years, pages, scope="results"):
-    per_url = {}
-    for url, root in _usable_municipality_pages(pages):
-        turnout = [t for t in find_all(root, "table") if t.attrs.get("id") == "ps311_t1"]
-        rows = []
-        for tr in find_all(root, "tr"):
-            if scope == "results" and turnout and _inside(tr, turnout[0]):
-                continue
-            tds = find_all(tr, "td")
-            if len(tds) >= 4:
-                votes, pct = text(tds[2]).strip(), text(tds[3]).strip()
-                rows.append((text(tds[1]).strip(), votes or "0", pct or "0"))
-        per_url[url] = rows
+    per_url = {url: page_party_rows(root, scope) for url, root in _usable_municipality_pages(pages)}
     return [(l["year"], *[l[g] for g in GEO], *row)
             for l in yearly_links(links, years) for row in per_url.get(l["url"], [])]
 
