@@ -24,13 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ballotlake.llm.id_filter import add, filter_bits, may_hold
 from ballotlake.llm.spans import scramble
 from ballotlake.llm.word_blocks import BREAK, translation, word_blocks
 from ballotlake.plans.storage import materialize
 
 HEAD = {1: 1 << 17, 2: 1 << 19}  # ranked words, and ranked phrases of each longer length
 HEAD_BYTES = 64                  # longer words are never ranked
-FILTER_BITS = 1 << 26            # size of the filter for frequent words and phrases without a rank
 TILE = 512                       # ids along each side of a tile
 DENSE = TILE * TILE // 4         # occurrences from which a tile is counted by direct address
 BUFFER = 1 << 21                 # phrase occurrences counted at a time
@@ -101,21 +101,6 @@ def _most_frequent(df: DataFrame, most: int) -> DataFrame:
     return df.where(F.lit(False) if least is None else F.floor(F.log2("f") * 64) >= least)
 
 
-def _filter_bits(hashes: DataFrame) -> np.ndarray:
-    """A bit set of ``FILTER_BITS`` that holds every hash of ``hashes(id)``."""
-    bit = F.col("id").bitwiseAND(FILTER_BITS - 1)
-    blocks = hashes.select(F.shiftright(bit, 5).alias("block"), bit.bitwiseAND(31).cast("int").alias("bit"))
-    found = blocks.groupBy("block").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
-    bits = np.zeros(FILTER_BITS // 32, np.uint32)
-    bits[found["block"].to_numpy()] = found["bits"].to_numpy()
-    return bits
-
-
-def _held(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    bit = ids & (FILTER_BITS - 1)
-    return bits[bit >> 5] >> (bit & 31).astype(np.uint32) & 1 > 0
-
-
 # ---------------------------------------------------------------- phrases
 
 def _phrase_hash(columns: list[np.ndarray]) -> np.ndarray:
@@ -130,8 +115,7 @@ class RankedPhrases:
 
     def __init__(self, shorter: RankedPhrases | None, words: np.ndarray, bits: np.ndarray):
         first = words[:, 0] if shorter is None else shorter.find(list(words[:, :-1].T))
-        apart = _phrase_hash(list(words[first >= HASHED].T)) & (FILTER_BITS - 1)
-        np.bitwise_or.at(bits, apart >> 5, np.uint32(1) << (apart & 31).astype(np.uint32))
+        add(bits, _phrase_hash(list(words[first >= HASHED].T)))
         self.words, self.bits = words[first < HASHED], bits
         address = first[first < HASHED] << 32 | self.words[:, -1]
         self.rank = np.argsort(address)
@@ -149,7 +133,7 @@ class RankedPhrases:
             ids[ranked] = np.where(self.address[at] == address, self.rank[at], -1)
         rest = np.flatnonzero((ids < 0) & (first >= 0) & (last >= 0))
         hashes = _phrase_hash([c[rest] for c in columns])
-        ids[rest] = np.where(_held(self.bits, hashes), hashes, -1)
+        ids[rest] = np.where(may_hold(self.bits, hashes), hashes, -1)
         return ids
 
     def find(self, columns: list[np.ndarray]) -> np.ndarray:
@@ -209,7 +193,7 @@ def _phrase_counter(size: int, ranks, word_bits, tables):
             for words in word_blocks(text, overlap=size - 1):
                 ids = np.fromiter(map(languages[lang].__getitem__, words), np.int64, len(words))
                 hashed = np.flatnonzero(ids >= HASHED)
-                ids[hashed[~_held(word_bits.value, ids[hashed])]] = -1
+                ids[hashed[~may_hold(word_bits.value, ids[hashed])]] = -1
                 # A phrase can only be frequent if both its parts of one word less are.
                 part = ids
                 for length, table in enumerate(tables.value, 2):
@@ -258,7 +242,7 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, least: int, longest:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.int64())], ["lang", "word", "f", "id"])
 
     words = materialize(spark, counted.mapInArrow(number, "lang string, word string, f long, id long"), "word-ids")
-    word_bits = context.broadcast(_filter_bits(words.where(F.col("id") >= HASHED)))
+    word_bits = context.broadcast(filter_bits(words.where(F.col("id") >= HASHED)))
 
     phrases, tables = {}, []
     for size in range(2, longest + 1):
@@ -273,7 +257,7 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, least: int, longest:
             head = _most_frequent(phrases[size].where(plain), HEAD[2])
             top = head.toArrow().to_pandas().sort_values(["f", *ids], ascending=[False] + [True] * size)
             rest = phrases[size].join(F.broadcast(head.select(*ids)), ids, "left_anti")
-            bits = _filter_bits(rest.select(*ids).mapInArrow(_hash_phrases(size), "id long"))
+            bits = filter_bits(rest.select(*ids).mapInArrow(_hash_phrases(size), "id long"))
             tables = [*tables, RankedPhrases(tables[-1] if tables else None, top[ids].to_numpy(np.int64), bits)]
     return words, phrases
 

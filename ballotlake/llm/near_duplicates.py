@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlake.llm.components import connected_components
+from ballotlake.llm.id_filter import filter_bits, may_hold
 from ballotlake.llm.spans import scramble, shingles, text_blocks, word_hashes
 from ballotlake.plans.storage import materialize
 
@@ -143,16 +144,24 @@ def candidates(classes: DataFrame, threshold: float) -> DataFrame:
     return near.union(hubs).groupBy("a", "b").agg(F.max("alike").alias("alike"))
 
 
-def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """``(node, grams)``: each document's sorted distinct shingle hashes, 8 bytes each."""
+def shingle_sets(docs: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
+    """``(node, grams)``: sorted distinct shingle hashes, 8 bytes each, of the documents in ``wanted(doc_id)``.
+
+    A filter leaves out nearly all others before their texts are read, so no text
+    is shuffled; those that slip through match nothing later on.
+    """
+    bits = docs.sparkSession.sparkContext.broadcast(filter_bits(wanted.select(F.xxhash64("doc_id").alias("id"))))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_hold(bits.value, batch.column(2).to_numpy())))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([g.tobytes() for g in _sets(batch.column(1), size)], pa.binary())],
                 ["node", "grams"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "node long, grams binary")
+    doc_id = F.col("doc_id").cast("long")
+    return (docs.where("doc_id IS NOT NULL").select(doc_id, F.col("text").cast("string"), F.xxhash64(doc_id))
+            .mapInArrow(run, "node long, grams binary"))
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -192,7 +201,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, size: int = 5, p
     pairs = materialize(spark, candidates(heads, percent / 100), "pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(spark, shingle_sets(docs.join(wanted, "doc_id", "left_semi"), size), "sets")
+    sets = materialize(spark, shingle_sets(docs, size, wanted), "sets")
     best = pairs.where(F.col("alike") >= 0).groupBy("a").agg(F.max_by("b", "alike").alias("b"))
     hubs = pairs.where(F.col("alike") == HUB).select("a", "b")
     links = materialize(spark, confirm(best.union(hubs).distinct(), sets, percent), "links")
