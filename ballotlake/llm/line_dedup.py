@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlake.functions.joins import checked_broadcast
+from ballotlake.llm.memory import release_memory, tidy
 from ballotlake.llm.spans import BASE, RunHashes, powers, scramble, text_blocks, word_hashes
 from ballotlake.plans.storage import materialize
 
@@ -82,7 +83,7 @@ def line_keys(docs: DataFrame) -> DataFrame:
 
     return docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, line long, " + ", ".join(f"{k} long" for k in HALVES))
+        tidy(run), "doc_id long, line long, " + ", ".join(f"{k} long" for k in HALVES))
 
 
 def variants(docs: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def variants(docs: DataFrame) -> DataFrame:
                         [*(pa.array(np.concatenate(c)) for c in zip(*parts)), pa.array(words, pa.binary())], names)
 
     return docs.select("doc_id", "text", "lines").mapInArrow(
-        run, "key long, role long, line long, doc_id long, number long, words binary")
+        tidy(run), "key long, role long, line long, doc_id long, number long, words binary")
 
 
 def _line_variants(lines: Lines, at: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,10 +173,18 @@ def edited_lines(spark: SparkSession, docs: DataFrame, lines: DataFrame) -> Data
 
     return (pairs.join(words, "line")
             .join(words.select(F.col("line").alias("partner"), F.col("words").alias("others")), "partner")
-            .select("line", "words", "others").mapInArrow(verify, "line long"))
+            .select("line", "words", "others").mapInArrow(tidy(verify), "line long"))
 
 
-def deduplicate_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def _unused(name: str, columns: list[str]) -> str:
+    """``name``, lengthened until no column has it."""
+    taken = {c.lower() for c in columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def deduplicate_lines(spark: SparkSession, docs: DataFrame, most_lost: float = 1.0) -> DataFrame:
     """``docs`` without repeated lines, plus ``n_lines`` and ``n_removed``.
 
     A line goes if an earlier line has the same words, or, from ``LEAST_EDITED``
@@ -187,8 +196,9 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Null texts stay null.  Rows without ``doc_id`` have no place in the order
     and stay as they are.  Rows that share a ``doc_id`` count as one document,
     so repeated rows keep the same lines.  A text that loses all its lines
-    becomes empty.  All other columns are kept; existing columns with the two
-    new names are replaced.
+    becomes empty.  A text that would lose more than ``most_lost`` of its bytes, but
+    not all, stays as it is.  All other columns are kept; existing columns with the
+    two new names are replaced.
     """
     lines = materialize(spark, line_keys(docs), "line_keys")
     again = (lines.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -197,10 +207,10 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     # Written first: a join of two plain tables can split a line that very many documents share.
     gone = materialize(spark, again.union(edited).groupBy("line").agg(
         F.min("first").alias("first"), F.max(F.col("first").isNull()).alias("everywhere")), "gone")
+    owner, listed, done = (_unused(name, docs.columns) for name in ("_doc_id", "_gone", "_cut"))
     removed = (lines.select("line", "doc_id").join(gone, "line").where("everywhere OR doc_id > first")
-               .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line").alias("_gone")))
+               .groupBy(F.col("doc_id").alias(owner)).agg(F.collect_set("line").alias(listed)))
 
-    @F.arrow_udf("text string, n_lines long, n_removed long")
     def cut(texts: pa.Array, gone: pa.Array, known: pa.Array) -> pa.Array:
         shape = pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_removed", pa.int64())])
         blocks = [pa.array([], shape)]
@@ -220,12 +230,21 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
                     drop &= worded
                 if drop.any():
                     kept = b"".join(data[lines.bounds[at]:ends[at]].tobytes() for at in low + np.flatnonzero(~drop))
-                    text = kept.decode().removesuffix("\n") if kept.strip() else ""
+                    if kept.strip() and len(kept) < (1 - most_lost) * (offsets[i + 1] - offsets[i]):
+                        drop[:] = False
+                    else:
+                        text = kept.decode().removesuffix("\n") if kept.strip() else ""
                 rows.append({"text": text, "n_lines": int(worded.sum()), "n_removed": int(drop.sum())})
             blocks.append(pa.array(rows, shape))
         return pa.concat_arrays(blocks)
 
-    done = (docs.join(removed, F.col("doc_id").cast("long") == F.col("_doc_id"), "left")
-            .withColumn("_cut", cut(F.col("text").cast("string"), "_gone", F.col("doc_id").isNotNull())))
-    return (done.withColumns({k: F.col(f"_cut.{k}") for k in ("text", "n_lines", "n_removed")})
-            .drop("_cut", "_gone", "_doc_id"))
+    @F.arrow_udf("text string, n_lines long, n_removed long")
+    def cut_all(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, gone, known in columns:
+            yield cut(texts, gone, known)
+        release_memory()
+
+    return (docs.join(removed, F.col("doc_id").cast("long") == F.col(owner), "left")
+            .withColumn(done, cut_all(F.col("text").cast("string"), listed, F.col("doc_id").isNotNull()))
+            .withColumns({k: F.col(f"{done}.{k}") for k in ("text", "n_lines", "n_removed")})
+            .drop(done, listed, owner))

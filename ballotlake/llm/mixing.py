@@ -5,9 +5,9 @@
 2. A source's documents are dealt into blocks by a hash.  Blocks are taken in
    permuted order until the target is met: whole passes first, then the part of
    a pass that remains.  Blocks are disjoint, so a document appears once a pass.
-3. A splitting tree deals the taken blocks among output shards: each node sends
-   a random half of its blocks left.  How many blocks of each source go left is
-   then a multivariate hypergeometric draw, and every block lands exactly once.
+3. A splitting tree deals the taken blocks among output shards: each node splits
+   its quota of every source in two and draws the blocks for either side at
+   random.  Every block lands exactly once, and no task sorts more than a source.
 4. Documents join their block's plan and are shuffled inside their shard.
 
 The tree and the quotas work on the table of blocks, which grows with the number
@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from ballotlake.plans.storage import materialize
 
 BLOCKS = 1024  # blocks of a source at most
+ROUNDS = 6     # times that blocks are taken in order; each leaves room for smaller ones only
 WORDS_PER_SHARD = 50_000_000
 
 
-
 def word_count(text: Column) -> Column:
     """Words separated by ASCII white space; null and blank texts have none."""
     bare = F.btrim(F.coalesce(text.cast("string"), F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
@@ -71,10 +71,16 @@ def taken_blocks(blocks: DataFrame, targets: DataFrame) -> DataFrame:
              .drop("_source").withColumn("passes", passes).withColumn("rest", target - F.col("passes") * size))
     of_source = Window.partitionBy("source")
     permuted = of_source.orderBy(F.xxhash64(F.lit("order"), "source", "block"), "block")
-    filled = known.withColumn("upto", F.sum("words").over(permuted.rowsBetween(Window.unboundedPreceding, 0)))
-    fits = F.col("upto") <= F.col("rest")
-    filled = filled.withColumn("gap", F.col("rest") - F.coalesce(
-        F.max(F.when(fits, F.col("upto"))).over(of_source), F.lit(0)))
+    filled = known.withColumn("fits", F.lit(False)).withColumn("gap", F.col("rest"))
+    # Each round takes blocks up to the first that overshoots; the next skips all that can't fit any more.
+    for _ in range(ROUNDS):
+        open_words = F.when(~F.col("fits") & (F.col("words") <= F.col("gap")), F.col("words"))
+        filled = (filled.withColumn("open", open_words)
+                  .withColumn("upto", F.sum("open").over(permuted.rowsBetween(Window.unboundedPreceding, 0)))
+                  .withColumn("new", F.col("open").isNotNull() & (F.col("upto") <= F.col("gap")))
+                  .withColumn("gap", F.col("gap") - F.coalesce(F.sum(F.when(F.col("new"), F.col("words"))).over(of_source), F.lit(0)))
+                  .withColumn("fits", F.col("fits") | F.col("new")))
+    fits = F.col("fits")
     # One more block may come closer to the target than stopping here.
     miss = F.when(~fits, F.abs(F.col("gap") - F.col("words")))
     closest = F.min(F.struct(F.when(miss < F.col("gap"), miss).alias("miss"), "block")).over(
@@ -90,11 +96,12 @@ def split_among_shards(plan: DataFrame, levels: int) -> DataFrame:
     units = plan.where("copies > 0").select("source", "block", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"),
                                             F.lit(0).alias("shard"))
     for level in range(levels):
-        node = Window.partitionBy("shard")
-        draw = F.row_number().over(node.orderBy(F.xxhash64(F.lit(level), "source", "block", "copy"),
-                                                "source", "block", "copy"))
+        node = Window.partitionBy("shard", "source")
+        draw = F.row_number().over(node.orderBy(F.xxhash64(F.lit(level), "block", "copy"), "block", "copy"))
+        # A coin decides which side gets the odd block.
+        coin = F.pmod(F.xxhash64(F.lit(level), "shard", "source"), F.lit(2))
         units = units.withColumn("shard", 2 * F.col("shard") + F.when(
-            2 * draw > F.count("*").over(node), 1).otherwise(0))
+            2 * draw - coin > F.count("*").over(node), 1).otherwise(0))
     dealt = units.groupBy("source", "block").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
     same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
     return plan.join(dealt.withColumnsRenamed({"source": "_source", "block": "_block"}), same, "left").select(

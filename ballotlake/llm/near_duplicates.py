@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ballotlake.llm.components import connected_components
 from ballotlake.llm.id_filter import filter_bits, may_hold
+from ballotlake.llm.memory import tidy
 from ballotlake.llm.spans import scramble, shingles, text_blocks, word_hashes
 from ballotlake.plans.storage import materialize
 
@@ -78,7 +79,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                 ["doc_id", "n_shingles", "set_a", "set_b", "signature"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_shingles long, set_a long, set_b long, signature binary")
+        tidy(run), "doc_id long, n_shingles long, set_a long, set_b long, signature binary")
 
 
 def _agreement(rows: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -134,7 +135,7 @@ def candidates(classes: DataFrame, threshold: float) -> DataFrame:
                       .repartition("region").withColumn("label", label)
                       .sortWithinPartitions("region", "label", "node"))
     near = sorted_members.select("region", "node", "n_shingles", "signature").mapInArrow(
-        lambda batches: _neighbour_pairs(batches, threshold), "a long, b long, alike double")
+        tidy(lambda batches: _neighbour_pairs(batches, threshold)), "a long, b long, alike double")
     cut = members.where("deeper > 0")
     hubs = (cut.select(F.col("node").alias("x"), F.explode(F.array(
         F.struct(F.col("first").alias("y"), F.lit(HUB).alias("alike")),
@@ -161,7 +162,7 @@ def shingle_sets(docs: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
 
     doc_id = F.col("doc_id").cast("long")
     return (docs.where("doc_id IS NOT NULL").select(doc_id, F.col("text").cast("string"), F.xxhash64(doc_id))
-            .mapInArrow(run, "node long, grams binary"))
+            .mapInArrow(tidy(run), "node long, grams binary"))
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -178,7 +179,7 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return (pairs.select("a", "b")
             .join(sets.withColumnsRenamed({"node": "a", "grams": "x"}), "a")
             .join(sets.withColumnsRenamed({"node": "b", "grams": "y"}), "b")
-            .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
+            .select("a", "b", "x", "y").mapInArrow(tidy(compare), "a long, b long"))
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

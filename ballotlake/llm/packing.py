@@ -24,6 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ballotlake.llm.memory import tidy
+
 END_ID = 1           # closes every document
 WORD_CACHE = 1_000_000  # words whose ids a task remembers
 POOL_TOKENS = 1 << 22  # ids that wait in a task's pool at most before sequences are filled
@@ -186,7 +188,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, s
                 rows = []
         yield _batch(rows, names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(tidy(run), PIECES)
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:

@@ -11,11 +11,15 @@ Training runs in numpy on a bounded sample; scoring runs inside Spark tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballotlake.llm.memory import release_memory
+
 CHUNK, STEP = 256, 192   # bytes in a chunk, and from one chunk's start to the next
 BLOCK = 4                # bytes a filter moves at a time; a filter sees two blocks
 CHANNELS, FILTERS = 8, 24
@@ -181,8 +185,10 @@ def score_documents(docs: DataFrame, net: Network) -> DataFrame:
     name is replaced.
     """
     @F.arrow_udf("double")
-    def scores(texts: pa.Array) -> pa.Array:
-        parts = [score(net, texts.slice(low, 256).to_pylist()) for low in range(0, len(texts), 256)]
-        return pa.array(np.concatenate(parts) if parts else [], pa.float64())
+    def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            parts = [score(net, texts.slice(low, 256).to_pylist()) for low in range(0, len(texts), 256)]
+            yield pa.array(np.concatenate(parts) if parts else [], pa.float64())
+        release_memory()
 
     return docs.withColumn("quality_score", scores(F.col("text").cast("string")))

@@ -4,8 +4,8 @@ Spark hands a task its texts as Arrow columns; these helpers hash every word of
 a whole batch with a few numpy passes instead of one Python call per word.
 Hashes are 64-bit polynomials over mixed byte values, so they agree between
 executors and reruns.  Peak memory is about 50 bytes per byte of text, so
-batches are cut into blocks of ``BLOCK_BYTES`` (one longer text is a block of
-its own).
+batches are cut into blocks of ``BLOCK_BYTES``.  A longer text is a block of its
+own, and its words are hashed piece by piece.
 """
 
 from __future__ import annotations
@@ -34,16 +34,18 @@ def scramble(x: np.ndarray) -> np.ndarray:
 
 
 MIX = scramble(np.arange(1, 257, dtype=np.uint64))
+KEPT_POWERS = 1 << 16
 _powers: dict[int, np.ndarray] = {}
 
 
 def powers(n: int, base: np.uint64 = BASE) -> np.ndarray:
-    """``base`` to the powers 0 to n-1, modulo 2**64."""
+    """``base`` to the powers 0 to n-1, modulo 2**64; only short tables are kept."""
     known = _powers.get(int(base))
     if known is None or len(known) < n:
-        steps = np.full(max(n, 4096), base, np.uint64)
+        steps = np.full(max(n, KEPT_POWERS), base, np.uint64)
         steps[0] = 1
-        known = _powers[int(base)] = np.multiply.accumulate(steps)
+        known = np.multiply.accumulate(steps)
+        _powers[int(base)] = known[:KEPT_POWERS].copy()
     return known[:n]
 
 
@@ -62,6 +64,12 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every white-space separated word, and the byte at which it starts."""
+    if len(data) > 2 * BLOCK_BYTES:
+        return _long_text_hashes(data, offsets, lower)
+    return _hash_piece(data, offsets, lower)
+
+
+def _hash_piece(data: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
     if lower:
         data = LOWER[data]
     solid = ~IS_SPACE[data]
@@ -79,6 +87,25 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tu
     return scramble(np.add.reduceat(values, starts)), starts
 
 
+def _long_text_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
+    """``word_hashes`` of one long text, cut at white space so that only a piece is expanded at a time."""
+    found, low = [], 0
+    while low < len(data):
+        high = low + BLOCK_BYTES
+        while high < len(data):
+            spaces = np.flatnonzero(IS_SPACE[data[high:high + 4096]])
+            if len(spaces):
+                high += int(spaces[0])
+                break
+            high += 4096
+        piece = data[low:high]
+        inside = offsets[(offsets > low) & (offsets < high)] - low
+        hashes, starts = _hash_piece(piece, np.array([0, *inside, len(piece)]), lower)
+        found.append((hashes, starts + low))
+        low = high
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of ``size``-word runs; a shorter text is one run."""
     if not len(words):
