@@ -22,8 +22,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without repeated lines; those of which nothing is left go."""
-    done = line_dedup.deduplicate_lines(spark, docs)
+    """Documents without repeated lines; those of which nothing is left go.
+
+    One that would lose over half of its text may be a near copy.  It stays whole, so
+    that the next stage can tell, instead of leaving a shred that resembles nothing.
+    """
+    done = line_dedup.deduplicate_lines(spark, docs, most_lost=0.5)
     left = done.where("n_removed = 0 OR text <> ''")
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
