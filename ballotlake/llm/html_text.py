@@ -12,10 +12,14 @@ import re
 from dataclasses import dataclass, field
 from hashlib import blake2b
 
+#: What may stand in a tag.  It never gives back what it has taken and ends at the next tag, so that
+#: markup without a closing bracket takes no longer than other text.
+INSIDE = r"""(?:"[^"]*"|'[^']*'|[^<>"'])*+"""
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(?P<raw>script|style|noscript|template|iframe|svg|textarea|title)\b(?P<rest>[^>]*)>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<[!?][^<>]*+>"
+    r"|<(?P<raw>script|style|noscript|template|iframe|svg|textarea|title)(?=[\s/>])" + INSIDE +
+    r"(?:(?<=/)>|>.*?(?:</(?P=raw)\s*>|\Z))"
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>" + INSIDE + ")>", re.S | re.I)
 ATTRIBUTE = re.compile(r"""([a-z][\w:-]*)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 SPACE = re.compile(r"\s+")
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlake.functions.joins import checked_broadcast
-from ballotlake.llm.html_text import Page, read_page, subtree_hashes, text_hash
+from ballotlake.llm.html_text import Node, Page, read_page, subtree_hashes, text_hash
 from ballotlake.plans.storage import materialize
 
 LEAST_PAGES = 5       # different pages a template occurs on at least
@@ -35,17 +35,51 @@ ASIDE_WORDS = frozenset("""
     promoted promotion related search share sharing sidebar signup skip social sponsor sponsored subscribe subscription
     toolbar widget widgets
 """.split())
+COMMENT_WORDS = frozenset(["comment", "comments", "disqus"])
+#: Words that turn such a name into a statement about the page, as in "no-sidebar" or "comments-open".
+STATE_WORDS = frozenset("no not without with has is open opened closed enabled disabled left right".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _names(node: Node) -> set[str]:
+    """The words in a node's classes and id, less those that state something about the page."""
+    found = set()
+    for name in f"{node.attrs.get('class', '')} {node.attrs.get('id', '')}".split():
+        words = {w.lower() for w in NAME_PARTS.findall(name)}
+        if not words & STATE_WORDS:
+            found |= words
+    return found
+
+
+def _text_sizes(page: Page) -> list[int]:
+    """Characters of text in each node and all it holds."""
+    sizes = [sum(map(len, node.texts)) for node in page.nodes]
+    for i in range(len(sizes) - 1, 0, -1):
+        sizes[page.nodes[i].parent] += sizes[i]
+    return sizes
+
+
 def _aside(page: Page, inside: list[bool]) -> list[bool]:
-    """Whether each node is, or lies in, a part beside the article."""
-    out = []
+    """Whether each node is, or lies in, a part beside the article.
+
+    A form or a class name marks a part only if most of the page's text lies outside
+    it, for pages may stand in one form or in a container for widgets.  Comments may
+    outgrow the article, so they go at any size unless they hold the main heading.
+    """
+    sizes, out = _text_sizes(page), []
+    headed = {0}
+    for i, node in enumerate(page.nodes):
+        if node.tag == "h1":
+            while i > 0 and i not in headed:
+                headed.add(i)
+                i = page.nodes[i].parent
     for i, node in enumerate(page.nodes):
-        names = {w.lower() for k in ("class", "id") for w in NAME_PARTS.findall(node.attrs.get(k, ""))}
-        own = (node.tag in ASIDE_TAGS or node.attrs.get("role") in ASIDE_ROLES or "hidden" in node.attrs
-               or (node.tag == "header" or "header" in names) and not inside[i])
-        named = bool(names & ASIDE_WORDS) and node.tag not in ("html", "body", "main")
+        names = _names(node)
+        small = 2 * sizes[i] <= sizes[0]
+        own = (node.tag in ASIDE_TAGS and (small or node.tag != "form") or node.attrs.get("role") in ASIDE_ROLES
+               or "hidden" in node.attrs or (node.tag == "header" or "header" in names) and not inside[i])
+        named = (bool(names & ASIDE_WORDS) and (small or bool(names & COMMENT_WORDS) and i not in headed)
+                 and node.tag not in ("html", "body", "main"))
         out.append((node.parent >= 0 and out[node.parent]) or own or named)
     return out
 
@@ -63,9 +97,10 @@ def main_blocks(page: Page) -> list[tuple[int, str]]:
     """Node and text of the article's blocks in page order."""
     inside = _main(page)
     gone = _aside(page, inside)
-    if not any(inside[i] and not gone[i] for i, _ in page.blocks):
-        inside = [True] * len(page.nodes)
-    return [(i, text) for i, text in page.blocks if inside[i] and not gone[i]]
+    left = [(i, text) for i, text in page.blocks if not gone[i]]
+    marked = [(i, text) for i, text in left if inside[i]]
+    # An element for the article that holds little of the text is a teaser for another page.
+    return marked if 4 * sum(len(text) for _, text in marked) > sum(len(text) for _, text in left) else left
 
 
 def containers(page: Page, hashes: list[int], node: int) -> list[int]:
@@ -104,7 +139,8 @@ def extract_main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
 
     Blocks are joined by an empty line, white space inside a block is one space.
     Null and empty pages give an empty text.  Pages without a host in their URL
-    are read without templates.  Other columns are ignored.
+    are read without templates.  Other columns are ignored, and an empty table gives
+    an empty one.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url"), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
     html = F.col("html").cast("string")

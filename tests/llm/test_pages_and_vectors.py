@@ -3,8 +3,10 @@
 import glob
 import json
 import re
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ballotlake.llm import page_text, vector_search, warc
@@ -109,3 +111,31 @@ def test_small_tables_are_searched_like_large_ones(spark):
         set(map(tuple, vector_search.nearest_neighbours(spark, table, F.col("vec_id") % 20 == 0, **least).collect()))
         for least in ({}, {"least": 0}, {"least": 1200}))
     assert usual == by_share != full
+
+
+STORY = "<h1>Title</h1>" + "<p>The story goes on and on for quite a while.</p>" * 6
+
+
+@pytest.mark.parametrize("page", [
+    f'<body><div class="elementor-widget-container">{STORY}</div></body>',
+    f'<body><div class="content no-sidebar">{STORY}</div><div class="sidebar">Menu</div></body>',
+    f'<body><article class="post comments-open">{STORY}</article><div id="comments">{"<p>I like it</p>" * 90}</div></body>',
+    f'<body><svg/><title-card>x</title-card>{STORY}</body>'.replace(">x<", "><"),
+    f'<body><form action="/"><div>{STORY}</div><form class="search">Find</form></form></body>',
+    f'<body><div>{STORY}</div><article class="teaser related">Read this too</article></body>',
+    f'<body><svg viewBox="0 0 1 1"><text>no</text></svg><iframe src="x"/>{STORY}<footer>End</footer></body>',
+])
+def test_common_layouts_keep_their_story(page):
+    text = [t for _, t in page_text.main_blocks(page_text.read_page(page))]
+    assert text == ["Title"] + ["The story goes on and on for quite a while."] * 6
+
+
+@pytest.mark.parametrize("part", ["<a ", "<script ", "<!x ", "<p class='", '<a b="', "<", "</div", "<svg/ "])
+def test_broken_markup_takes_linear_time(part):
+    start = time.process_time()
+    page_text.read_page(part * (100_000 // len(part)))
+    assert time.process_time() - start < 1
+
+
+def test_no_pages_give_no_texts(spark):
+    assert page_text.extract_main_text(spark, spark.createDataFrame([], PAGES)).isEmpty()
