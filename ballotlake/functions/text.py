@@ -109,6 +109,15 @@ def is_strict_integer(c) -> Column:
     return F.coalesce(_col(c).rlike(_STRICT_INTEGER), F.lit(False))
 
 
+def whole_number(c) -> Column:
+    """Text of an optional sign and ASCII digits, nothing else, as bigint.
+
+    Anything else, and a number that bigint can't hold, is null.
+    """
+    text = _col(c).cast("string")
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
+
+
 def strict_int(c) -> Column:
     """Cast to integer and fail the query on anything that is not a number.
 

@@ -74,3 +74,9 @@ def test_format_template_keeps_percent_signs(spark):
     df = spark.range(1, 3)
     got = [r[0] for r in df.select(text.format_template("a%20b?x={}", F.col("id"))).collect()]
     assert got == ["a%20b?x=1", "a%20b?x=2"]
+
+
+def test_whole_numbers_are_digits_only(spark):
+    texts = ["12", "+7", "-0", " 12 ", "12\n", "1.0", "", "-", None, "9223372036854775807", "9223372036854775808", "\u0661"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(text.whole_number("t")).collect()
+    assert [r[0] for r in got] == [12, 7, 0, *[None] * 6, 9223372036854775807, None, None]
