@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballotlake.operators import (
-    clean_votes, completion, extract, pages, quality, reports, revisions, seats, transitions, turnout)
+    clean_votes, completion, extract, pages, precincts, quality, region_check, reports, revisions, seats, transitions,
+    turnout)
 from ballotlake.operators.html_parse import parse_pages
 from ballotlake.operators.municipal import (
     linked_fetch_facts, linked_page_facts, municipality_party_rows, municipality_rejects, municipality_turnout_rows)
@@ -295,6 +296,15 @@ def page_vote_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     return revisions.page_vote_mismatches(yearly, _page_facts(spark, t, yearly, reuse=False))
 
 
+def reconcile_region_pages(spark: SparkSession, base_dir: str, year: int = 2017) -> DataFrame:
+    """Party votes of each region page against the sum over its municipality pages."""
+    t = Tables(spark, base_dir)
+    urls = materialize(spark, region_check.region_urls(_yearly(t), year), "region_urls")
+    facts = materialize(spark, linked_page_facts(urls, t.result_pages), "municipality_page_facts")
+    region_rows = materialize(spark, region_party_results_all_tables(spark, base_dir), "region_party_rows")
+    return region_check.reconcile_region_pages(region_rows, urls, extract.municipality_party_results(facts))
+
+
 # ---------------------------------------------------------------- reports
 
 def publish_clean_votes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -499,3 +509,8 @@ def repeated_result_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_party_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.approx_party_reach(Tables(spark, base_dir).results)
+
+
+def suspect_precinct_votes(spark: SparkSession, base_dir: str, limit: float = precincts.SCORE_LIMIT) -> DataFrame:
+    """Precinct votes far from what the rest of the municipality suggests."""
+    return precincts.suspect_precinct_votes(Tables(spark, base_dir).results, limit)

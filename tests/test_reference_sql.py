@@ -5,7 +5,7 @@ import os
 import pytest
 
 from ballotlake import jobs
-from ballotlake.operators import pages_sql, quality_sql, reports_sql
+from ballotlake.operators import pages_sql, precincts, quality_sql, reports_sql
 
 from .support import duck, rows_of, sql_rows
 
@@ -31,6 +31,7 @@ CASES = {
     "summary_gaps": quality_sql.SUMMARY_GAPS_SQL,
     "region_code_issues": quality_sql.REGION_CODE_ISSUES_SQL,
     "repeated_result_rows": quality_sql.REPEATED_RESULT_ROWS_SQL,
+    "suspect_precinct_votes": precincts.SUSPECT_PRECINCT_VOTES_SQL,
     "latest_pages": pages_sql.LATEST_PAGES_SQL,
     "ok_pages": pages_sql.OK_PAGES_SQL,
     "valid_links": pages_sql.VALID_LINKS_SQL,
