@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballotlake.operators import (
-    clean_votes, completion, extract, pages, precincts, quality, region_check, reports, revisions, seats, transitions,
-    turnout)
+    clean_votes, completion, estimates, extract, pages, precincts, quality, region_check, reports, revisions, seats,
+    transitions, turnout, voting_types)
 from ballotlake.operators.html_parse import parse_pages
 from ballotlake.operators.municipal import (
     linked_fetch_facts, linked_page_facts, municipality_party_rows, municipality_rejects, municipality_turnout_rows)
 from ballotlake.operators.page_reading import newest_fetches, page_facts
 from ballotlake.plans import municipalities as muni_plan
-from ballotlake.plans import publish
+from ballotlake.plans import election_database, publish
 from ballotlake.plans import regions as region_plan
 from ballotlake.plans.storage import materialize, output_dir, subdir
 from ballotlake.sources.csv import read_csv, write_csv
@@ -305,6 +305,23 @@ def reconcile_region_pages(spark: SparkSession, base_dir: str, year: int = 2017)
     return region_check.reconcile_region_pages(region_rows, urls, extract.municipality_party_results(facts))
 
 
+def build_election_database(spark: SparkSession, base_dir: str, url: str, properties: dict | None = None) -> DataFrame:
+    """Fill the election database at JDBC ``url`` from stored pages; returns its results with names."""
+    t = Tables(spark, base_dir)
+    yearly = _yearly(t)
+    rows = extract.municipality_party_results(_page_facts(spark, t, yearly, reuse=True))
+    years = election_database.write_election_database(spark, url, t.links, yearly, rows, properties)
+    return election_database.read_named_results(spark, url, years, properties)
+
+
+def estimate_missing_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated party votes of municipalities whose result page is missing or failed."""
+    t = Tables(spark, base_dir)
+    yearly = _yearly(t)
+    facts = _page_facts(spark, t, yearly, reuse=True)
+    return estimates.estimate_missing_results(spark, yearly, extract.municipality_party_results(facts))
+
+
 # ---------------------------------------------------------------- reports
 
 def publish_clean_votes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -329,6 +346,18 @@ def voter_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     return transitions.voter_transitions(spark, reports.votes_by_municipality_party(t.results, t.parties), t.election_years)
 
 
+def municipality_types(spark: SparkSession, base_dir: str, k: int = voting_types.TYPES,
+                       out_dir: str | None = None) -> DataFrame:
+    """Each election's municipalities in ``k`` types by how they voted; stores the types' mean party shares."""
+    t = Tables(spark, base_dir)
+    places = materialize(spark, clean_votes.municipality_places(t.summaries, t.regions), "municipality_places")
+    votes = clean_votes.clean_votes_by_party(t.results, places, t.parties)
+    typed = materialize(spark, voting_types.municipality_types(spark, votes, k), "typed_municipalities")
+    centres = subdir(output_dir(spark, out_dir, "municipality_types"), "centres")
+    voting_types.type_centres(typed, t.parties).write.mode("overwrite").parquet(centres)
+    return typed.select("year", "municipality_id", "type")
+
+
 def votes_by_municipality_party(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return reports.votes_by_municipality_party(t.results, t.parties)
