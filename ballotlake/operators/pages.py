@@ -139,12 +139,3 @@ def fetch_status_summary(pages: DataFrame, election_years: DataFrame) -> DataFra
         F.get(matching, 0)["year"].alias("year"), kind.alias("kind"), "status", "_latest")
     return (classified.groupBy("year", "kind", "status")
             .agg(F.count(F.lit(1)).alias("fetches"), F.sum("_latest").alias("latest")))
-
-
-def merge_latest_pages(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored latest-page table after upserting a batch of fetches.
-
-    Per URL the row with the greatest ``fetched_at`` among the stored row
-    and the batch rows wins; merging the same batch again changes nothing.
-    """
-    return latest_pages(stored.select(*PAGE_COLUMNS).unionByName(batch.select(*PAGE_COLUMNS)))

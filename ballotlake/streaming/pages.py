@@ -1,32 +1,32 @@
 """Municipality party rows kept current while result pages arrive as a stream.
 
 Each micro-batch keeps the pages of linked URLs, parses each URL's newest
-fetch in the batch once, and appends one log row per fetch --
-``(url, fetched_at, rows)`` with the extracted party rows as an array,
-empty for a failed page -- to an append-only fetch log (one folder per batch,
-overwritten when a batch is replayed).  The current rows are the log's
-newest fetch per URL, exploded and joined to the yearly links, so a late
-re-fetch replaces the rows of an earlier one whatever order fetches arrive
-in.  Progress lives in the query checkpoint: a restart resumes after the
-last committed batch.
+fetch in the batch once, and merges one row per fetch -- ``(url, fetched_at,
+rows)`` with the extracted party rows as an array, empty for a failed page --
+into a stored table that holds the newest fetch of every URL.  The current rows
+are that table, exploded and joined to the yearly links: right after every
+micro-batch, whatever order fetches arrive in, and without reading earlier ones.
+A replayed micro-batch changes nothing, and a restart resumes after the last
+committed one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballotlake.operators.municipal import linked_page_facts
+from ballotlake.plans.newest_table import merge_newest, read_newest
+from ballotlake.plans.storage import materialize
 from ballotlake.schemas import GEO_COLUMNS, RESULT_PAGES
-from ballotlake.streaming.snapshots import read_all, write_batch
 
 PARTY_ROW = T.StructType([
     T.StructField("party_name", T.StringType(), True),
     T.StructField("votes", T.StringType(), True),
     T.StructField("vote_pct", T.StringType(), True),
 ])
-FETCH_LOG = T.StructType([
+FETCHES = T.StructType([
     T.StructField("url", T.StringType(), True),
     T.StructField("fetched_at", T.TimestampType(), True),
     T.StructField("rows", T.ArrayType(PARTY_ROW, True), True),
@@ -34,22 +34,20 @@ FETCH_LOG = T.StructType([
 
 
 def extract_fetches(batch: DataFrame, yearly_links: DataFrame) -> DataFrame:
-    """Fetch-log rows of one batch of pages: newest fetch per linked URL."""
+    """Compact rows of one batch of pages: newest fetch per linked URL."""
     facts = linked_page_facts(yearly_links, batch)
     return facts.select("url", "fetched_at", F.col("party_rows").alias("rows"))
 
 
-def current_rows(fetch_log: DataFrame, yearly_links: DataFrame) -> DataFrame:
-    """Current party rows: the newest logged fetch per URL, joined to its links."""
-    w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc())
-    newest = (fetch_log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-              .select("url", F.explode("rows").alias("_r")))
+def current_rows(spark: SparkSession, fetches_dir: str, yearly_links: DataFrame) -> DataFrame:
+    """Party rows of every URL's newest fetch so far, joined to its links."""
+    newest = read_newest(spark, fetches_dir, FETCHES).select("url", F.explode("rows").alias("_r"))
     return (yearly_links.join(newest, "url", "inner")
             .select("year", *GEO_COLUMNS, "_r.party_name", "_r.votes", "_r.vote_pct"))
 
 
 def stream_page_extraction(spark: SparkSession, source_dir: str, yearly_links: DataFrame,
-                           log_dir: str, checkpoint_dir: str,
+                           fetches_dir: str, checkpoint_dir: str,
                            max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the extraction query over page files arriving in ``source_dir``."""
     reader = spark.readStream.schema(RESULT_PAGES)
@@ -57,11 +55,12 @@ def stream_page_extraction(spark: SparkSession, source_dir: str, yearly_links: D
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     pages = reader.parquet(source_dir)
 
-    def log_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(extract_fetches(batch, yearly_links), log_dir, batch_id)
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        # Written once, so that pages aren't parsed again for each use.
+        merge_newest(spark, fetches_dir, materialize(spark, extract_fetches(batch, yearly_links), "fetches"), FETCHES)
 
     writer = (pages.writeStream.option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(log_batch))
+              .foreachBatch(merge_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -71,14 +70,13 @@ def run_page_extraction(spark: SparkSession, source_dir: str, yearly_links: Data
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every page file now in ``source_dir``; write and return current rows.
 
-    The fetch log sits in ``<out_dir>/fetch_log``; the current rows are
-    written to ``<out_dir>/current`` after the run.
+    The newest fetch of each URL sits in ``<out_dir>/newest_fetches``; the current
+    rows are written to ``<out_dir>/current`` after the run.
     """
-    log_dir = f"{out_dir.rstrip('/')}/fetch_log"
-    query = stream_page_extraction(spark, source_dir, yearly_links, log_dir, checkpoint_dir,
+    fetches_dir = f"{out_dir.rstrip('/')}/newest_fetches"
+    query = stream_page_extraction(spark, source_dir, yearly_links, fetches_dir, checkpoint_dir,
                                    max_files_per_trigger)
     query.awaitTermination()
-    current = current_rows(read_all(spark, log_dir, FETCH_LOG), yearly_links)
     target = f"{out_dir.rstrip('/')}/current"
-    current.write.mode("overwrite").parquet(target)
+    current_rows(spark, fetches_dir, yearly_links).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

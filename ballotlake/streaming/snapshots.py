@@ -47,12 +47,3 @@ def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(batch_path(root, ids[-1]))
-
-
-def read_all(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The union of all committed batch folders (an append-only log)."""
-    ids = committed_batches(spark, root)
-    if not ids:
-        return spark.createDataFrame([], schema)
-    paths = [batch_path(root, i) for i in ids]
-    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())

@@ -2,13 +2,15 @@
 
 import glob
 import os
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from ballotlake import jobs
 from ballotlake.functions.text import lenient_int
 from ballotlake.operators import completion, reports
-from ballotlake.plans import database, municipalities, page_store
+from ballotlake.plans import database, municipalities, newest_table, page_store
 from ballotlake.schemas import LINKS, RESULT_PAGES, RESULTS, YEARLY_LINKS
 from ballotlake.sources.csv import read_csv, write_csv
 from ballotlake.sources.tables import Tables
@@ -24,14 +26,36 @@ def test_reload_without_rows_clears_the_year(spark, scratch):
     assert rows_of(left) == rows[:1]
 
 
-def test_merge_goes_on_after_a_stopped_write(spark, scratch):
-    page = spark.sql("SELECT 'u' AS url, 200 AS status, 'x' AS html, timestamp'2025-03-01' AS fetched_at")
-    table = os.path.join(scratch, "pages")
-    page_store.merge_page_fetches(spark, table, page)
-    os.makedirs(os.path.join(table, "version=1"))
-    newer = page.withColumn("html", F.lit("y")).withColumn("fetched_at", F.expr("timestamp'2025-03-02'"))
-    page_store.merge_page_fetches(spark, table, newer.select(*RESULT_PAGES.fieldNames()))
-    assert [r.html for r in page_store.read_page_table(spark, table).collect()] == ["y"]
+def _files(table):
+    return {os.path.join(at, name) for at, _, names in os.walk(table) for name in names if name.endswith(".parquet")
+            and "bucket=" in at}
+
+
+def test_merge_rewrites_only_touched_buckets_and_survives_a_stop(spark, scratch, monkeypatch):
+    def fetches(html, day, *urls):
+        return spark.createDataFrame([(u, 200, html, datetime(2025, 3, day)) for u in urls], RESULT_PAGES)
+
+    def stored():
+        return {r.url: r.html for r in page_store.read_page_table(spark, table).collect()}
+
+    table, urls = os.path.join(scratch, "pages"), [f"u{i}" for i in range(40)]
+    page_store.merge_page_fetches(spark, table, fetches("old", 2, *urls), buckets=8)
+    before = _files(table)
+    page_store.merge_page_fetches(spark, table, fetches("new", 3, "u1"))
+    assert before < _files(table) and len(_files(table)) == len(before) + 1
+    page_store.merge_page_fetches(spark, table, fetches("late", 1, "u1", "u2"))
+    now = {**dict.fromkeys(urls, "old"), "u1": "new"}
+    assert stored() == now
+    # The rows are written, but the run ends before it notes where they are.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(newest_table, "_write_state", lambda *state: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            page_store.merge_page_fetches(spark, table, fetches("lost", 4, *urls))
+    assert stored() == now
+    for day in (5, 6, 7):
+        page_store.merge_page_fetches(spark, table, fetches(f"day {day}", day, *urls))
+        assert stored() == dict.fromkeys(urls, f"day {day}")
+    assert len(_files(table)) == 2 * len(before)
 
 
 def test_exports_and_loads_without_rows_are_empty(spark, scratch):

@@ -95,7 +95,7 @@ def test_merge_page_fetches_is_repeat_safe(spark, scratch, sf001):
     pages = Tables(spark, sf001).result_pages
     cutoff = F.to_timestamp(F.lit("2025-03-03 00:00:00"))
     table = os.path.join(scratch, "latest")
-    page_store.write_page_table(spark, table, latest_pages(pages.where(F.col("fetched_at") < cutoff)))
+    page_store.merge_page_fetches(spark, table, pages.where(F.col("fetched_at") < cutoff))
     batch = pages.where(F.col("fetched_at") >= cutoff)
     first = rows_of(page_store.merge_page_fetches(spark, table, batch))
     second = rows_of(page_store.merge_page_fetches(spark, table, batch))

@@ -8,9 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ballotlake import jobs
+from ballotlake.operators import extract
+from ballotlake.operators.municipal import linked_page_facts
 from ballotlake.operators.pages import links_by_year
 from ballotlake.sources.tables import Tables
-from ballotlake.streaming.pages import run_page_extraction
+from ballotlake.streaming.pages import current_rows, run_page_extraction
 from ballotlake.streaming.totals import run_totals
 
 from .support import rows_of
@@ -51,6 +53,8 @@ def test_page_stream_keeps_latest_fetch_whatever_the_order(spark, scratch, sf001
     yearly = links_by_year(t.links, t.election_years)
     _arrive(early, source)
     run_page_extraction(spark, source, yearly, out, ckpt, max_files_per_trigger=1)
+    so_far = extract.municipality_party_results(linked_page_facts(yearly, spark.read.parquet(*early)))
+    assert current_rows(spark, os.path.join(out, "newest_fetches"), yearly).count() == yearly.join(so_far, "url").count()
     _arrive(late, source)
     got = run_page_extraction(spark, source, yearly, out, ckpt, max_files_per_trigger=2)
     assert rows_of(got) == rows_of(jobs.municipality_party_results(spark, sf001))
