@@ -5,6 +5,10 @@ make ``k * k`` cells.  A query visits cells by the summed distance of their two
 centroids, taken from a heap, until it has met a set share of all vectors, and
 the entries of the visited cells are ranked by their exact inner product.
 
+Distance and inner product agree only among vectors of equal norm.  So each vector
+gets one more coordinate that raises its norm to the greatest of all; queries get 0
+there, which leaves every inner product as it was.
+
 Cells are gathered into blocks of bounded size; a cell with very many entries is
 spread over several.  Queries meet the entries block by block, and only each
 block's best are merged.
@@ -53,9 +57,14 @@ def _nearest(half: np.ndarray, found: np.ndarray) -> np.ndarray:
     return np.argmin((found ** 2).sum(1) - 2 * half @ found.T, 1)
 
 
+def raised(rows: np.ndarray, longest: float) -> np.ndarray:
+    """``rows`` with one more coordinate, so that all have the squared norm ``longest``."""
+    return np.column_stack([rows, np.sqrt(np.maximum(longest - (rows ** 2).sum(1), 0))])
+
+
 def _halves(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Centroids of both halves of vectors of one length."""
-    middle, k = points.shape[1] // 2, max(1, min(k, len(points) // 16))
+    """Centroids of both halves of raised vectors of one length."""
+    middle, k = (points.shape[1] - 1) // 2, max(1, min(k, len(points) // 16))
     return centroids(points[:, :middle], k), centroids(points[:, middle:], k)
 
 
@@ -99,11 +108,14 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, is_query: Column
     of_length: dict[int, list] = {}
     for vector in sample:
         of_length.setdefault(len(vector), []).append(vector)
-    books = {size: _halves(np.array(points), k) for size, points in of_length.items()}
+    # One row for each number of components.
+    longest = {r[0]: r[1] for r in sound.groupBy(F.size("vector")).agg(
+        F.max(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))).collect()}
+    books = {size: _halves(raised(np.array(points), longest[size]), k) for size, points in of_length.items()}
 
     def books_of(size: int) -> tuple[np.ndarray, np.ndarray]:
         # A length too rare for the sample has a single cell.
-        return books.get(size) or (np.zeros((1, size // 2)), np.zeros((1, size - size // 2)))
+        return books.get(size) or (np.zeros((1, size // 2)), np.zeros((1, size - size // 2 + 1)))
 
     @F.pandas_udf("int")
     def cell_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -111,7 +123,7 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, is_query: Column
             cells, sizes = np.zeros(len(batch), np.int32), batch.map(len).to_numpy(int)
             for size in np.unique(sizes):
                 at, (first, second) = np.flatnonzero(sizes == size), books_of(size)
-                rows = np.stack(batch.iloc[at])
+                rows = raised(np.stack(batch.iloc[at]), longest[size])
                 cells[at] = _nearest(rows[:, :size // 2], first) * len(second) + _nearest(rows[:, size // 2:], second)
             yield pd.Series(cells)
 
@@ -141,7 +153,10 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, is_query: Column
     def route(queries: pd.Series) -> pd.Series:
         routes = []
         for q in queries:
-            size, halves = len(q), (q[:len(q) // 2], q[len(q) // 2:])
+            size = len(q)
+            # The length of a query doesn't change which vectors suit it best.
+            q = np.append(q * np.sqrt(longest[size] / (q ** 2).sum()), 0)
+            halves = q[:size // 2], q[size // 2:]
             visited = visited_cells(tuple((b ** 2).sum(1) / 2 - b @ h for b, h in zip(books_of(size), halves)),
                                     different[size], max(least, share * different[size].sum()))
             flags = np.packbits(visited).tobytes()

@@ -91,6 +91,18 @@ def test_vector_search_recall_and_ties(spark):
     assert vector_search.nearest_neighbours(spark, table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("spread", [0.3, 1.5])
+def test_vector_search_finds_the_largest_products_of_unequal_norms(spark, spread):
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=(4000, 32)) * np.exp(spread * rng.normal(size=(4000, 1)))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_neighbours(spark, table, F.col("vec_id") % 20 == 0).collect()
+    products = points[::20] @ points.T
+    products[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    best = {(20 * q, int(i)) for q, row in enumerate(products) for i in np.argsort(-row)[:20]}
+    assert len({(r.query_id, r.vec_id) for r in found} & best) >= 0.9 * len(best)
+
+
 def test_vectors_meet_their_own_length(spark):
     rng = np.random.default_rng(8)
     points = {i: rng.normal(size=1 if i == 7 else 3 if i % 50 == 0 else 16) for i in range(600)}
@@ -105,7 +117,7 @@ def test_vectors_meet_their_own_length(spark):
 
 
 def test_small_tables_are_searched_like_large_ones(spark):
-    points = np.random.default_rng(4).normal(size=(1200, 16))
+    points = np.random.default_rng(4).normal(size=(1200, 64))
     table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
     usual, by_share, full = (
         set(map(tuple, vector_search.nearest_neighbours(spark, table, F.col("vec_id") % 20 == 0, **least).collect()))
