@@ -1,9 +1,10 @@
 """The page parser: structure, lenient tree rules, fast path equal to the full tokenizer."""
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ballotlake.operators.html_parse import parse_html, parse_html_stdlib
+from ballotlake.operators.html_parse import parse_html, parse_html_stdlib, parse_pages, parts_by_size
 
 NB = "\u00a0"
 
@@ -74,6 +75,21 @@ def test_void_elements_and_self_closing():
     assert [cells[i]["text"] for i in rows[0]["cells"]] == ["ab", "", "cd"]
 
 
+def test_few_pages_are_held_parsed_at_once():
+    pages = ["a" * 40, None, "é" * 30, "", "b" * 250, "c", None]
+    batch = pa.record_batch({"url": [str(i) for i in range(7)], "html": pages})
+    parts = [part.column("html").to_pylist() for part in parts_by_size(batch, "html", limit=100)]
+    assert parts == [pages[:3], pages[3:5], pages[5:]]
+    assert list(parts_by_size(batch.slice(0, 0), "html")) == []
+
+
+def test_pages_parsed_in_parts_keep_their_columns(spark):
+    rows = [(i, None if i % 7 == 0 else f"<table><tr><td>{i}{'x' * 60_000}</td></tr></table>") for i in range(50)]
+    parsed = parse_pages(spark.createDataFrame(rows, "id int, html string").coalesce(1))
+    found = {r.id: r.text for r in parsed.selectExpr("id", "rtrim('x', cells[0].text) AS text").collect()}
+    assert found == {i: None if i % 7 == 0 else str(i) for i in range(50)}
+
+
 _pieces = st.sampled_from([
     "<table>", "</table>", "<table id=\"ps311_t1\" class=\"table\">", "<table class='table x'>",
     "<tr>", "</tr>", "<TR>", "<td>", "</td>", "<td class=cislo>", "<TD CLASS=\"cislo a\">", "</TD>",
